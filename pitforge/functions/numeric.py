@@ -52,6 +52,13 @@ def exact(c) -> Column:
     return _col(c).cast("double").try_cast(EXACT)
 
 
+def exact_diff(a, b) -> Column:
+    """``a - b`` computed in decimals when both are finite, else in doubles (so an
+    infinite operand keeps its infinite result)."""
+    a, b = _col(a).cast("double"), _col(b).cast("double")
+    return F.coalesce((exact(a) - exact(b)).cast("double"), a - b)
+
+
 def exact_mean(c) -> Column:
     """Aggregate: mean computed in decimals, returned as double (NULLs skipped)."""
     x = _col(c)

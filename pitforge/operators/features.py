@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitforge import presets
-from pitforge.functions.numeric import div, exact, exact_mean, half_even
+from pitforge.functions.numeric import div, exact, exact_diff, exact_mean, half_even
 from pitforge.functions.text import parse_accounting_amount, roc_period_quarter, roc_period_year
 from pitforge.operators import temporal
 
@@ -17,9 +17,11 @@ def _null() -> Column:
     return F.lit(None).cast("double")
 
 
-def pct_change(new, old) -> Column:
-    """``(new - old) / old`` with exact decimal arithmetic and IEEE division."""
-    return div((exact(new) - exact(old)).cast("double"), old)
+def pct_change(new, old, scale: float = 1.0) -> Column:
+    """``scale * (new - old) / old`` with exact decimal arithmetic and IEEE division
+    (the scale is applied before dividing so exact ties survive)."""
+    diff = exact_diff(new, old)
+    return div(diff * F.lit(scale) if scale != 1.0 else diff, old)
 
 
 # ---------------------------------------------------------------- trade history
@@ -107,7 +109,7 @@ def us_index_returns(as_of: DataFrame, index_bars: DataFrame) -> DataFrame:
         F.min_by(F.struct(*cols), F.col("rank")).alias("new"),
         F.max_by(F.struct(*cols), F.col("rank")).alias("old"),
     )
-    out = ends.select("as_of", *[half_even(pct_change(f"new.{c}", f"old.{c}") * 100, 3).alias(c) for c in cols])
+    out = ends.select("as_of", *[half_even(pct_change(f"new.{c}", f"old.{c}", 100.0), 3).alias(c) for c in cols])
     return as_of.join(out, on="as_of", how="left")
 
 
@@ -133,7 +135,7 @@ def local_index_stats(as_of: DataFrame, index_bars: DataFrame, lookback: int = 4
         )])
     out = stats.select("as_of", *[
         e for prefix in presets.LOCAL_INDICES for e in (
-            half_even(pct_change(f"{prefix}_new", f"{prefix}_old") * 100, 3).alias(f"{prefix}_pct"),
+            half_even(pct_change(f"{prefix}_new", f"{prefix}_old", 100.0), 3).alias(f"{prefix}_pct"),
             half_even(f"{prefix}_vol", 0).alias(f"{prefix}_volume"))])
     return as_of.join(out, on="as_of", how="left")
 
@@ -173,7 +175,7 @@ def revenue_features(window: DataFrame) -> DataFrame:
         "nonpositive": F.greatest(*[(x <= 0).cast("int") for x in vs]),
         "all_equal": F.least(*[(x == vs[0]).cast("int") for x in vs[1:]]),
         "ups": sum(((vs[i + 1] > vs[i]).cast("int") for i in range(4)), F.lit(0)),
-        "mom": div((exact("v5") - exact("v4")).cast("double"), F.abs("v4")),
+        "mom": div(exact_diff("v5", "v4"), F.abs("v4")),
     })
     raw = stats.withColumns({
         "r2": (F.when(F.col("nonpositive") == 1, F.lit(0.0)).when(F.col("all_equal") == 1, _null())
@@ -241,7 +243,7 @@ def growth(cur, prior) -> Column:
     """``(cur - prior) / abs(prior)``, 0 when prior is 0 or NULL, rounded to 3 places."""
     c, p = F.col(cur), F.col(prior)
     return F.when(p.isNull() | (p == 0), F.lit(0.0)).otherwise(
-        half_even(div((exact(c) - exact(p)).cast("double"), F.abs(p)), 3))
+        half_even(div(exact_diff(c, p), F.abs(p)), 3))
 
 
 def financial_ratios(items: DataFrame) -> DataFrame:

@@ -84,8 +84,10 @@ def first_trade_after(anchors: DataFrame, bars: DataFrame, tolerance: int = 7,
                    .select(*ANCHOR, "listing_date",
                            F.explode(F.sequence("listing_date", F.date_add("listing_date", tolerance))).alias("date")))
     joined = days.join(bars.select("code", "date", *measures), on=["code", "date"])
+    # Smallest date first; among differing rows of that date, one with a close wins.
+    no_close = (F.col("close").isNull() if "close" in measures else F.lit(False)).alias("_no_close")
     best = joined.groupBy(*ANCHOR, "listing_date").agg(
-        F.min(F.struct("date", *measures)).alias("_bar"))
+        F.min(F.struct("date", no_close, *measures)).alias("_bar"))
     return best.select(*ANCHOR, "listing_date", F.col("_bar.date").alias("bar_date"),
                        *[F.col(f"_bar.{m}").alias(m) for m in measures])
 
