@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+try:
+    from pyspark import cloudpickle
+
+    # Ship this module's code with the UDF so executors need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 
 def _betacf(a: float, b: float, x: float, iters: int = 300, eps: float = 1e-15) -> float:
     """Continued fraction of the regularized incomplete beta function (modified Lentz)."""

@@ -1,13 +1,32 @@
-"""Model stage: retrain gate, boosted-tree fits, time-fold CV, search, holdout,
-champion promotion and scoring (MLlib ``GBTRegressor``)."""
+"""Model stage: retrain gate, boosted-tree fits, time-fold CV, permutation importance,
+parameter search, holdout, champion promotion and scoring.
+
+Models are MLlib ``GBTRegressor`` fits (squared error) on a vector built JVM-side from the
+feature columns, with missing values imputed by training medians. Every fit and score is
+distributed; only parameters and metrics reach the driver.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import random
+from dataclasses import dataclass, field
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitforge import presets
+from pitforge.functions.numeric import half_even, is_infinite
+from pitforge.operators.ordering import global_position
+from pitforge.operators.power import inverse_value, power_transform
+from pitforge.operators.preparation import finite
+
+ANCHOR = presets.KEY
+
 
+# ---------------------------------------------------------------- gate
 
 def retrain_due(bid_info: DataFrame, last_count: int | None, threshold: int = presets.RETRAIN_THRESHOLD) -> DataFrame:
     """One row: completed auctions (before any incomplete-row filter), the count at the
@@ -16,3 +35,293 @@ def retrain_due(bid_info: DataFrame, last_count: int | None, threshold: int = pr
     done = bid_info.agg(F.count_if(F.col("status") == presets.ALL_COMPLETE).cast("long").alias("completed"))
     return done.select("completed", F.lit(last).cast("long").alias("last_count"),
                        ((F.col("completed") - F.lit(last)) >= threshold).alias("due"))
+
+
+# ---------------------------------------------------------------- features and fits
+
+def training_medians(train: DataFrame, features: list[str]) -> dict[str, float]:
+    """Exact training medians per feature (one aggregate row); 0 for an all-NULL feature."""
+    if not features:
+        return {}
+    row = train.agg(*[F.median(finite(c)).alias(c) for c in features]).collect()[0]
+    return {c: (float(row[c]) if row[c] is not None else 0.0) for c in features}
+
+
+def feature_vector(features: list[str], medians: dict[str, float]) -> Column:
+    """Dense vector of the features, NULL and infinite values replaced by the median."""
+    return array_to_vector(F.array(*[F.coalesce(finite(c), F.lit(medians.get(c, 0.0))) for c in features]))
+
+
+@dataclass
+class TreeParams:
+    """Boosted-tree hyper-parameters (MLlib names)."""
+    maxIter: int = 100
+    maxDepth: int = 3
+    stepSize: float = 0.05
+    subsamplingRate: float = 1.0
+    featureSubset: float = 1.0
+    minInstancesPerNode: int = 20
+    minInfoGain: float = 0.0
+
+    def estimator(self, label: str, seed: int = 42) -> GBTRegressor:
+        subset = "all" if self.featureSubset >= 1.0 else str(self.featureSubset)
+        return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
+                            lossType="squared", maxIter=int(self.maxIter), maxDepth=int(self.maxDepth),
+                            stepSize=float(self.stepSize), subsamplingRate=float(self.subsamplingRate),
+                            featureSubsetStrategy=subset, minInstancesPerNode=int(self.minInstancesPerNode),
+                            minInfoGain=float(self.minInfoGain), seed=seed)
+
+
+def fit_gbt(train: DataFrame, features: list[str], label: str, params: TreeParams,
+            medians: dict[str, float], seed: int = 42) -> GBTRegressionModel:
+    """Fit on rows with a non-NULL finite label."""
+    rows = train.filter(finite(label).isNotNull()).select(
+        feature_vector(features, medians).alias("features"), finite(label).alias(label))
+    return params.estimator(label, seed).fit(rows)
+
+
+def predict(model: GBTRegressionModel, df: DataFrame, features: list[str], medians: dict[str, float],
+            out: str = "prediction") -> DataFrame:
+    with_vec = df.withColumn("features", feature_vector(features, medians))
+    return model.setPredictionCol(out).transform(with_vec).drop("features")
+
+
+# ---------------------------------------------------------------- scoring metrics
+
+def fold_rmse(preds: DataFrame, actual: str = "actual", pred: str = "pred", fold: str = "fold") -> DataFrame:
+    """Per fold: RMSE over rows with a non-NULL actual, and whether any prediction is
+    NULL, NaN or infinite."""
+    bad = F.col(pred).isNull() | F.isnan(F.col(pred)) | is_infinite(F.col(pred))
+    err = F.when(F.col(actual).isNotNull() & ~bad, F.pow(F.col(pred) - F.col(actual), 2))
+    return preds.groupBy(fold).agg(F.sqrt(F.avg(err)).alias("rmse"), F.max(bad.cast("int")).alias("bad"))
+
+
+def cv_score(preds: DataFrame, actual: str = "actual", pred: str = "pred", failed: float = 9999.0) -> DataFrame:
+    """Mean of the fold RMSEs; ``failed`` when any prediction is non-finite. One row."""
+    per = fold_rmse(preds, actual, pred)
+    return per.agg(F.when(F.max("bad") == 1, F.lit(failed)).otherwise(F.avg("rmse")).alias("cv_rmse"))
+
+
+def rmse(preds: DataFrame, actual: str = "actual", pred: str = "pred") -> DataFrame:
+    """``n`` (rows with a non-NULL actual) and RMSE (NULL when ``n`` is 0). One row."""
+    ok = F.col(actual).isNotNull()
+    return preds.agg(F.count_if(ok).cast("long").alias("n"),
+                     F.sqrt(F.avg(F.when(ok, F.pow(F.col(pred) - F.col(actual), 2)))).alias("rmse"))
+
+
+# ---------------------------------------------------------------- permutation importance
+
+def permutation_importance(train: DataFrame, features: list[str], label: str, folds: DataFrame,
+                           params: TreeParams | None = None, repeats: int = presets.IMPORTANCE_REPEATS,
+                           seed: int = 42) -> DataFrame:
+    """``(feature, importance)``: rise in validation MAE when one feature is shuffled,
+    averaged over ``repeats`` and over the time folds.
+
+    ``folds`` holds ``fold, code, bid_start, role``. Per fold, validation rows get a seeded
+    hash rank per repeat; joining that rank to the row position gives each row a donor row
+    (a permutation). Every (row, repeat, feature) variant swaps in the donor's value and
+    all variants are scored in one ``transform`` and one grouped aggregate.
+    """
+    params = params or TreeParams(**presets.IMPORTANCE_MODEL)
+    per_fold = []
+    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
+    n_feat = len(features)
+    for fold in fold_ids:
+        members = folds.filter(F.col("fold") == fold).select(*ANCHOR, "role")
+        rows = train.join(members, on=ANCHOR)
+        fit_rows = rows.filter(F.col("role") == "train")
+        valid = rows.filter((F.col("role") == "valid") & finite(label).isNotNull())
+        medians = training_medians(fit_rows, features)
+        model = fit_gbt(fit_rows, features, label, params, medians, seed)
+        arr = F.array(*[F.coalesce(finite(c), F.lit(medians[c])) for c in features])
+        base = valid.select(*ANCHOR, "seq", arr.alias("v"), finite(label).alias("y"))
+        base = global_position(base, ["seq"], "p").persist()
+        reps = base.select("p", "v", "y", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("r"))
+        hashed = reps.withColumn("h", F.xxhash64("p", "r", F.lit(seed)))
+        ranked = global_position(hashed, ["r", "h"], "g", total="m_all")
+        m = F.col("m_all") / repeats
+        ranked = ranked.withColumn("donor_p", (F.col("g") - F.col("r") * m).cast("long"))
+        donors = base.select(F.col("p").alias("donor_p"), F.col("v").alias("dv"))
+        paired = ranked.join(donors, on="donor_p")
+        variants = paired.select("p", "r", "y", "v", "dv",
+                                 F.explode(F.sequence(F.lit(0), F.lit(n_feat - 1))).alias("f"))
+        swapped = variants.select(
+            "r", "y", "f",
+            array_to_vector(F.transform("v", lambda x, i: F.when(i == F.col("f"), F.element_at("dv", F.col("f") + 1))
+                                        .otherwise(x))).alias("features"))
+        scored = model.setPredictionCol("pred").transform(swapped)
+        perm = scored.groupBy("f", "r").agg(F.avg(F.abs(F.col("pred") - F.col("y"))).alias("mae"))
+        base_scored = model.setPredictionCol("pred").transform(base.select("y", array_to_vector("v").alias("features")))
+        base_mae = base_scored.agg(F.avg(F.abs(F.col("pred") - F.col("y"))).alias("base"))
+        imp = (perm.groupBy("f").agg(F.avg("mae").alias("mae"))
+                   .join(F.broadcast(base_mae), how="left", on=F.lit(True))
+                   .select("f", (F.col("mae") - F.col("base")).alias("importance"), F.lit(fold).alias("fold")))
+        per_fold.append(imp.collect())
+        base.unpersist()
+    spark = train.sparkSession
+    flat = [(features[r["f"]], r["fold"], float(r["importance"])) for rows in per_fold for r in rows
+            if r["importance"] is not None]
+    df = spark.createDataFrame(flat, "feature string, fold int, importance double") if flat else \
+        spark.createDataFrame([], "feature string, fold int, importance double")
+    return df.groupBy("feature").agg(F.avg("importance").alias("importance"))
+
+
+# ---------------------------------------------------------------- search and refit
+
+def sample_params(preset: dict, rng: random.Random, tree_cap: int | None = None) -> TreeParams:
+    """One random draw from a preset's ranges (integers for integer ranges)."""
+    def draw(v):
+        if isinstance(v, tuple):
+            lo, hi = v
+            if isinstance(lo, int) and isinstance(hi, int):
+                return rng.randint(lo, hi)
+            return rng.uniform(lo, hi)
+        return v
+    trees = int(preset["maxIter"]) if tree_cap is None else min(int(preset["maxIter"]), tree_cap)
+    return TreeParams(maxIter=trees, maxDepth=draw(preset["maxDepth"]), stepSize=draw(preset["stepSize"]),
+                      subsamplingRate=draw(preset["subsamplingRate"]), featureSubset=draw(preset["featureSubset"]),
+                      minInstancesPerNode=draw(preset["minInstancesPerNode"]), minInfoGain=draw(preset["minInfoGain"]))
+
+
+@dataclass
+class LabelTransform:
+    """Optional Yeo-Johnson (lambda, mean, std) of a label; None means identity."""
+    params: tuple[float, float, float] | None = None
+
+    def forward(self, c: str) -> Column:
+        if self.params is None:
+            return finite(c)
+        return _forward(c, self.params)
+
+    def inverse(self, c) -> Column:
+        if self.params is None:
+            return F.col(c) if isinstance(c, str) else c
+        return inverse_value(c, *self.params)
+
+
+def _forward(c: str, p: tuple[float, float, float]) -> Column:
+    from pitforge.functions.yeojohnson import psi
+
+    lam, mean, std = p
+    return (psi(finite(c), lam) - F.lit(mean)) / F.lit(std if std and std > 0 else 1.0)
+
+
+def cv_trial(train: DataFrame, folds: DataFrame, features: list[str], label: str, target: str,
+             transform: LabelTransform, params: TreeParams, seed: int = 42) -> float:
+    """Mean validation RMSE over the folds on the original label scale (9999 if any
+    prediction is non-finite)."""
+    parts = []
+    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
+    for fold in fold_ids:
+        members = folds.filter(F.col("fold") == fold).select(*ANCHOR, "role")
+        rows = train.join(members, on=ANCHOR)
+        fit_rows = rows.filter(F.col("role") == "train")
+        medians = training_medians(fit_rows, features)
+        model = fit_gbt(fit_rows, features, target, params, medians, seed)
+        valid = rows.filter(F.col("role") == "valid")
+        scored = predict(model, valid, features, medians, "raw")
+        parts.append(scored.select(F.lit(fold).alias("fold"), F.col(label).alias("actual"),
+                                   transform.inverse("raw").alias("pred")))
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+    return float(cv_score(allp).collect()[0]["cv_rmse"])
+
+
+@dataclass
+class Bundle:
+    """What scoring needs: features, medians, transforms, model and provenance."""
+    label: str
+    features: list[str]
+    medians: dict[str, float]
+    feature_params: dict[str, tuple[float, float, float]]
+    label_params: tuple[float, float, float] | None
+    model: GBTRegressionModel
+    preset: str = ""
+    tree_params: dict = field(default_factory=dict)
+    cv_rmse: float | None = None
+    rmse: float | None = None
+    completed: int | None = None
+
+    def meta(self) -> dict:
+        return {"label": self.label, "features": self.features, "medians": self.medians,
+                "feature_params": {k: list(v) for k, v in self.feature_params.items()},
+                "label_params": list(self.label_params) if self.label_params else None,
+                "preset": self.preset, "tree_params": self.tree_params, "cv_rmse": self.cv_rmse,
+                "rmse": self.rmse, "completed": self.completed}
+
+    def save(self, path: str) -> None:
+        """Model with MLlib persistence plus a one-row JSON metadata table, on any file system."""
+        self.model.write().overwrite().save(f"{path}/model")
+        spark = self.model.sparkSession if hasattr(self.model, "sparkSession") else None
+        from pyspark.sql import SparkSession
+
+        spark = spark or SparkSession.getActiveSession()
+        spark.createDataFrame([(json.dumps(self.meta()),)], "meta string").coalesce(1).write.mode(
+            "overwrite").text(f"{path}/meta")
+
+    @staticmethod
+    def load(spark, path: str) -> "Bundle":
+        meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
+        return Bundle(label=meta["label"], features=meta["features"], medians=meta["medians"],
+                      feature_params={k: tuple(v) for k, v in meta["feature_params"].items()},
+                      label_params=tuple(meta["label_params"]) if meta["label_params"] else None,
+                      model=GBTRegressionModel.load(f"{path}/model"), preset=meta.get("preset", ""),
+                      tree_params=meta.get("tree_params", {}), cv_rmse=meta.get("cv_rmse"), rmse=meta.get("rmse"),
+                      completed=meta.get("completed"))
+
+    def score(self, df: DataFrame, out: str, digits: int | None = 4) -> DataFrame:
+        """Add column ``out``: the prediction from transformed copies of the bundle's
+        features, mapped back by the inverse label transform and rounded. The input columns
+        are left as they were, so several bundles can score one frame in turn."""
+        tmp = {c: f"__{out}__{c}" for c in self.features}
+        prepared = df.withColumns({t: F.col(c) for c, t in tmp.items()})
+        prepared = power_transform(prepared, {tmp[c]: p for c, p in self.feature_params.items() if c in tmp})
+        medians = {tmp[c]: v for c, v in self.medians.items() if c in tmp}
+        scored = predict(self.model, prepared, [tmp[c] for c in self.features], medians, out + "__raw")
+        value = LabelTransform(self.label_params).inverse(out + "__raw")
+        if digits is not None:
+            value = half_even(value, digits)
+        return scored.withColumn(out, value).drop(out + "__raw", *tmp.values())
+
+
+def tune(train: DataFrame, folds: DataFrame, features: list[str], label: str, target: str,
+         transform: LabelTransform, trials: int, tree_cap: int | None = None, seed: int = 42,
+         presets_map: dict | None = None) -> tuple[str, TreeParams, float, list[dict]]:
+    """Seeded random search per preset; the lowest CV score across presets wins."""
+    presets_map = presets_map or presets.MODEL_PRESETS
+    rng = random.Random(seed)
+    history, best = [], None
+    for name, preset in presets_map.items():
+        for t in range(trials):
+            params = sample_params(preset, rng, tree_cap)
+            score = cv_trial(train, folds, features, label, target, transform, params, seed)
+            history.append({"preset": name, "trial": t, "cv_rmse": score, **params.__dict__})
+            if best is None or score < best[2]:
+                best = (name, params, score)
+    return best[0], best[1], best[2], history
+
+
+def promote(champion_rmse: float | None, challenger_rmse: float | None,
+            margin: float = presets.PROMOTION_MARGIN) -> bool:
+    """Replace the champion only when ``challenger < (1 - margin) * champion``; no champion
+    counts as infinity and a missing challenger is never promoted."""
+    if challenger_rmse is None:
+        return False
+    if champion_rmse is None:
+        return True
+    return challenger_rmse < (1.0 - margin) * champion_rmse
+
+
+def promotion_table(registry: DataFrame, challengers: DataFrame, completed: Column | int,
+                    margin: float = presets.PROMOTION_MARGIN) -> DataFrame:
+    """Per label: champion and challenger RMSE, whether promoted, the new registry RMSE and
+    the completed-row count recorded with it. ``registry``: ``label, champion_rmse``;
+    ``challengers``: ``label, challenger_rmse``."""
+    done = completed if isinstance(completed, Column) else F.lit(int(completed))
+    joined = challengers.join(registry, on="label", how="full")
+    promoted = F.coalesce(F.col("challenger_rmse") < F.lit(1.0 - margin) * F.coalesce(
+        F.col("champion_rmse"), F.lit(float("inf"))), F.lit(False))
+    return joined.select("label", "champion_rmse", "challenger_rmse", promoted.alias("promoted"),
+                         F.when(promoted, F.col("challenger_rmse")).otherwise(F.col("champion_rmse")).alias("new_rmse"),
+                         done.cast("long").alias("completed"))

@@ -134,3 +134,14 @@ def pair_regression(df: DataFrame, x: str, y: str, size: str) -> DataFrame:
     return stats.filter(F.col("n") >= 2).select(
         F.col("n").cast("long").alias("n"), "slope", "intercept", "r", (F.col("r") * F.col("r")).alias("r2"),
         p.alias("p_value"), (p < 0.05).alias("significant"), *fitted)
+
+
+def merge_label_results(frames: dict[str, DataFrame]) -> DataFrame:
+    """Full outer join of per-label ``(code, bid_start, actual, predicted)`` tables into one
+    row per key present in any; a label's columns are NULL where its table lacks the key."""
+    merged = None
+    for lab, df in frames.items():
+        part = df.select(*ANCHOR, F.col("actual").alias(f"actual_{lab}"), F.col("predicted").alias(f"pred_{lab}"))
+        merged = part if merged is None else merged.join(part, on=ANCHOR, how="full")
+    cols = [c for lab in frames for c in (f"actual_{lab}", f"pred_{lab}")]
+    return merged.select(*ANCHOR, *cols)

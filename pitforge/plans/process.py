@@ -34,23 +34,23 @@ def assembled(spark: SparkSession, root: str, today=TODAY, include_price: bool =
     if include_price:
         parts.append(crawl.price_features(spark, root, today, a))
     parts.append(crawl.market_features(spark, root, today, a))
+    labels = crawl.listing_labels(spark, root, today, base) if include_labels else None
+    return join_parts(base, parts, labels)
+
+
+def join_parts(base: DataFrame, parts: list[DataFrame], labels: DataFrame | None = None) -> DataFrame:
+    """Left-join the stage tables to the auctions on the key (labels without their copy
+    of listing_date)."""
     df = base
     for p in parts:
         df = df.join(p, on=ANCHOR, how="left")
-    if include_labels:
-        labels = crawl.listing_labels(spark, root, today, base).select(*ANCHOR, *presets.LABELS)
-        df = df.join(labels, on=ANCHOR, how="left")
+    if labels is not None:
+        df = df.join(labels.select(*ANCHOR, *presets.LABELS), on=ANCHOR, how="left")
     return df
 
 
-def with_seq(df: DataFrame) -> DataFrame:
-    return ordering.global_position(df, ["bid_start", "code"], "seq")
-
-
-def wide_features(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    """all_features: identity, status, seq, the 56 model features and the 3 labels, one row
-    per auction (completed rows lacking required values dropped)."""
-    df = assembled(spark, root, today)
+def prepare_wide(df: DataFrame) -> DataFrame:
+    """Order, cap, fill, flag, derive and drop incomplete rows of an assembled table."""
     df = with_seq(df)
     df = preparation.cap_outliers(df)
     df = ordering.bounded_ffill(df, presets.MARKET_FEATURES)
@@ -60,6 +60,16 @@ def wide_features(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
     return df.select(*IDENTITY, "seq", *presets.MODEL_FEATURES, *presets.LABELS)
 
 
+def with_seq(df: DataFrame) -> DataFrame:
+    return ordering.global_position(df, ["bid_start", "code"], "seq")
+
+
+def wide_features(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """all_features: identity, status, seq, the 56 model features and the 3 labels, one row
+    per auction (completed rows lacking required values dropped)."""
+    return prepare_wide(assembled(spark, root, today))
+
+
 def wide_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
     """:func:`wide_features` materialised once per session into the shared checkpoint
     folder, so the stages that read it do not recompute the crawl plans."""

@@ -1,0 +1,46 @@
+"""Idempotent per-batch upsert of a keyed table kept as numbered snapshots.
+
+Batch ``b`` reads the newest committed snapshot numbered below ``b``, replaces the rows of
+the keys in the batch, and writes snapshot ``b`` (overwriting a half-written one). A
+replayed batch after a restart therefore rewrites the same snapshot from the same inputs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pitforge.sources import sinks
+
+
+def snapshot_path(table_root: str, batch_id: int) -> str:
+    return f"{table_root.rstrip('/')}/b{batch_id:012d}"
+
+
+def previous_snapshot(spark: SparkSession, table_root: str, batch_id: int) -> str | None:
+    fs, root = sinks._fs(spark, table_root)
+    if not fs.exists(root):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith("b") and int(name[1:]) < batch_id and sinks.path_exists(
+                spark, f"{table_root.rstrip('/')}/{name}/_SUCCESS"):
+            return f"{table_root.rstrip('/')}/{name}"
+    return None
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, table_root: str, key: list[str]) -> None:
+    spark = batch.sparkSession
+    prev = previous_snapshot(spark, table_root, batch_id)
+    if prev is None:
+        current = batch
+    else:
+        old = spark.read.parquet(prev)
+        current = old.join(batch.select(*key), on=key, how="left_anti").unionByName(batch.select(*old.columns))
+    current.write.mode("overwrite").parquet(snapshot_path(table_root, batch_id))
+
+
+def current_table(spark: SparkSession, table_root: str) -> DataFrame:
+    path = previous_snapshot(spark, table_root, 1 << 62)
+    if path is None:
+        raise FileNotFoundError(f"no committed snapshot under {table_root}")
+    return spark.read.parquet(path)
