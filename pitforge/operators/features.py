@@ -144,11 +144,16 @@ def market_features(anchors: DataFrame, flows: DataFrame, balances: DataFrame, i
     """The 14 market features per anchor, computed once per distinct ``as_of`` and
     broadcast back (one row per calendar day at most). A missing series only nulls its
     own columns."""
-    days = distinct_as_of(anchors)
+    from pitforge.session import shared_root
+
+    shared_root(anchors.sparkSession)
+    # The day table feeds four sub-plans; checkpointing it (and the small per-day result)
+    # computes it once and keeps each plan small.
+    days = distinct_as_of(anchors).checkpoint(eager=True)
     per_day = (institutional_flow(days, flows)
                .join(margin_change(days, balances), on="as_of", how="left")
                .join(us_index_returns(days, index_bars), on="as_of", how="left")
-               .join(local_index_stats(days, index_bars), on="as_of", how="left"))
+               .join(local_index_stats(days, index_bars), on="as_of", how="left")).checkpoint(eager=True)
     return (anchors.join(F.broadcast(per_day), on="as_of", how="left")
                    .select(*ANCHOR, *presets.MARKET_FEATURES))
 

@@ -15,6 +15,7 @@ from pitforge import presets
 from pitforge.operators import ordering, preparation
 from pitforge.operators.auctions import anchors as make_anchors
 from pitforge.plans import crawl
+from pitforge.session import shared_root
 
 TODAY = crawl.TODAY
 ANCHOR = presets.KEY
@@ -28,13 +29,17 @@ def assembled(spark: SparkSession, root: str, today=TODAY, include_price: bool =
               include_labels: bool = True) -> DataFrame:
     """Left join of the cleaned auctions with the financial, revenue, price and market
     feature tables and the label table (its copy of listing_date dropped)."""
-    base = crawl.bid_info(spark, root, today)
+    shared_root(spark)
+    # Each stage table is checkpointed: the assembled plan stays small, every stage is
+    # computed once, and a lost executor never recomputes from the raw feeds.
+    base = crawl.bid_info(spark, root, today).checkpoint(eager=True)
     a = make_anchors(base, today)
     parts = [crawl.financial_features(spark, root, today, a), crawl.revenue_features(spark, root, today, a)]
     if include_price:
         parts.append(crawl.price_features(spark, root, today, a))
     parts.append(crawl.market_features(spark, root, today, a))
-    labels = crawl.listing_labels(spark, root, today, base) if include_labels else None
+    parts = [p.checkpoint(eager=True) for p in parts]
+    labels = crawl.listing_labels(spark, root, today, base).checkpoint(eager=True) if include_labels else None
     return join_parts(base, parts, labels)
 
 
@@ -73,8 +78,6 @@ def wide_features(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
 def wide_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
     """:func:`wide_features` materialised once per session into the shared checkpoint
     folder, so the stages that read it do not recompute the crawl plans."""
-    from pitforge.session import shared_root
-
     key = (id(spark), root, str(today))
     if key not in _materialized:
         shared_root(spark)

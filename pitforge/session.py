@@ -20,6 +20,9 @@ def build_session(master: str = "local[*]", app: str = "pitforge", shuffle_parti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # The wide plans carry many columns and filters; constraint inference over them
+        # costs seconds of planning and adds no pushdown the jobs rely on.
+        .config("spark.sql.constraintPropagation.enabled", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
