@@ -51,8 +51,12 @@ def write_table(df: DataFrame, path: str, schema: T.StructType | None = None, mo
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a table written by :func:`write_table`, without the layout column."""
-    df = spark.read.parquet(path)
+    """Read a table written by :func:`write_table`, without the layout column. With a
+    schema, an emptied table (no data files) reads as zero rows."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(schema.fields + [T.StructField(MONTH_COLUMN, T.StringType())]))
+    df = reader.parquet(path)
     if MONTH_COLUMN in df.columns:
         df = df.drop(MONTH_COLUMN)
     if schema is not None:
