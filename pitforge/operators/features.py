@@ -221,22 +221,40 @@ def statement_cells(cells: DataFrame) -> DataFrame:
         parse_accounting_amount("prior").alias("prior_value"))
 
 
-def line_items(cells: DataFrame, synonyms: DataFrame, items=presets.LINE_ITEMS) -> DataFrame:
+def period_key(c) -> Column:
+    """Period text without any spacing: a cheap join key for statements."""
+    return F.regexp_replace(c, r"[\s　]", "")
+
+
+def line_items(cells: DataFrame, synonyms: DataFrame, items=presets.LINE_ITEMS,
+               statements: DataFrame | None = None) -> DataFrame:
     """Seven line items, current and prior, per statement via the prioritised synonym table.
 
-    The synonym table is a fixed lookup (a few dozen rows), so it is broadcast. One
-    aggregate per statement picks, for each item, the cell with the smallest
-    (priority, row_no) using ``min_by`` with an item-conditional ordering (NULL orderings
-    are skipped), so there is a single shuffle and no pivot pass.
+    The synonym table is a fixed lookup (a few dozen rows), so it is broadcast, and it is
+    joined on the normalised label before any amount is parsed, so only matching cells
+    pay for parsing. ``statements`` (``code, period_key, scope``) optionally restricts the
+    work to the statements a caller needs. One aggregate per statement then picks, for
+    each item, the cell with the smallest (priority, row_no) using ``min_by`` with an
+    item-conditional ordering (NULL orderings are skipped): a single shuffle, no pivot pass.
     """
-    parsed = statement_cells(cells).filter(F.col("year").isNotNull())
-    syn = synonyms.select("item", F.col("label"), "priority", "multiplier").distinct()
-    matched = parsed.join(F.broadcast(syn), on="label")
+    labelled = cells.select("code", "period", F.trim("scope").alias("scope"), "row_no",
+                            normalize_label("label").alias("label"), "current", "prior")
+    if statements is not None:
+        labelled = (labelled.withColumn("period_key", period_key("period"))
+                            .join(statements.select("code", "period_key", "scope").distinct(),
+                                  on=["code", "period_key", "scope"], how="left_semi"))
+    syn = synonyms.select("item", "label", "priority", "multiplier").distinct()
+    matched = labelled.join(F.broadcast(syn), on="label")
+    parsed = matched.select(
+        "code", roc_period_year("period").alias("year"), roc_period_quarter("period").alias("quarter"), "scope",
+        "row_no", "item", "priority", "multiplier",
+        parse_accounting_amount("current").alias("current_value"),
+        parse_accounting_amount("prior").alias("prior_value")).filter(F.col("year").isNotNull())
     stmt = ["code", "year", "quarter", "scope"]
     value = F.struct((F.col("current_value") * F.col("multiplier")).alias("cur"),
                      (F.col("prior_value") * F.col("multiplier")).alias("pri"))
     aggs = [F.min_by(value, F.when(F.col("item") == it, F.struct("priority", "row_no"))).alias(it) for it in items]
-    best = matched.groupBy(*stmt).agg(*aggs)
+    best = parsed.groupBy(*stmt).agg(*aggs)
     cols = [F.col(f"{it}.cur").alias(it) for it in items] + [F.col(f"{it}.pri").alias(f"prior_{it}") for it in items]
     out = best.select(*stmt, *cols)
     names = list(items) + [f"prior_{it}" for it in items]

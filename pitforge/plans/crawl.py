@@ -177,8 +177,10 @@ def financial_features(spark: SparkSession, root: str, today=TODAY, anchor_df: D
     a = anchor_df if anchor_df is not None else anchors(spark, root, today)
     filing = temporal.latest_filing(a, t.filings).select(
         *ANCHOR, roc_period_year("period").alias("year"), roc_period_quarter("period").alias("quarter"),
-        F.trim("scope").alias("scope"))
-    items = feat.line_items(t.statement_cells, t.synonyms)
+        F.trim("scope").alias("scope"), feat.period_key("period").alias("period_key"))
+    # Only the statements of the chosen filings are parsed.
+    items = feat.line_items(t.statement_cells, t.synonyms, statements=filing)
+    filing = filing.drop("period_key")
     joined = filing.join(items, on=["code", "year", "quarter", "scope"], how="left")
     ratios = feat.financial_ratios(joined)
     return keyed.pad_missing_keys(a, ratios).select(*ANCHOR, *feat.FIN_STMTS_COLUMNS)
