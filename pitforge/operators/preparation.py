@@ -55,37 +55,42 @@ def finite(c) -> Column:
     return F.when(is_infinite(x), F.lit(None).cast("double")).otherwise(nan_to_null(x))
 
 
-def binary_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """``(position, feature, is_binary)``: every non-NULL value is 0 or 1 (all-NULL qualifies).
+def long_values(df: DataFrame, cols: list[str], finite_only: bool = False) -> DataFrame:
+    """Unpivot to ``(column, x)`` (one row per non-NULL value), so per-column statistics are
+    one small grouped aggregate instead of one very wide one."""
+    def value(c):
+        return finite(c) if finite_only else F.col(c).cast("double")
+    stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), value(c).alias("x"))
+                                            for c in cols])).alias("s"))
+    return stacked.select("s.column", "s.x").filter(F.col("x").isNotNull())
+
 
-    One aggregate over all columns, then an unpivot of the single result row."""
-    aggs = [(F.count_if(F.col(c).isNotNull() & ~F.col(c).cast("double").isin(0.0, 1.0)) == 0).alias(c)
-            for c in cols]
-    row = df.agg(*aggs)
-    stack = F.explode(F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("feature"),
-                                          F.col(c).alias("is_binary")) for i, c in enumerate(cols)]))
-    return row.select(stack.alias("s")).select("s.position", "s.feature", "s.is_binary")
+def binary_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``(position, feature, is_binary)``: every non-NULL value is 0 or 1 (all-NULL qualifies)."""
+    spark = df.sparkSession
+    names = spark.createDataFrame([(i + 1, c) for i, c in enumerate(cols)], "position int, feature string")
+    other = (long_values(df, cols).groupBy("column")
+             .agg(F.count_if(~F.col("x").isin(0.0, 1.0)).alias("_other"))
+             .withColumnRenamed("column", "feature"))
+    return (names.join(other, on="feature", how="left")
+                 .select("position", "feature", (F.coalesce(F.col("_other"), F.lit(0)) == 0).alias("is_binary")))
 
 
 def skewness(df: DataFrame, cols: list[str], threshold: float = presets.SKEW_THRESHOLD) -> DataFrame:
     """Bias-adjusted sample skewness ``G1 = g1 sqrt(n(n-1))/(n-2)`` per column (infinities
     as NULL): NULL under 3 values, 0 when constant; ``skewed`` when ``abs(G1) > threshold``.
 
-    Computed from raw moments in one aggregate; Spark's ``skewness`` is the population g1.
+    Spark's ``skewness`` is the population g1, so the small-sample factor is applied here.
     """
-    aggs = []
-    for c in cols:
-        x = finite(c)
-        aggs += [F.count(x).alias(f"{c}__n"), F.skewness(x).alias(f"{c}__g1"),
-                 F.var_pop(x).alias(f"{c}__var")]
-    row = df.agg(*aggs)
-    parts = []
-    for c in cols:
-        n = F.col(f"{c}__n").cast("double")
-        g1 = F.col(f"{c}__g1")
-        adj = F.when(n < 3, F.lit(None).cast("double")).when(F.col(f"{c}__var") == 0, F.lit(0.0)).otherwise(
-            nan_to_null(g1) * F.sqrt(n * (n - 1)) / (n - 2))
-        parts.append(F.struct(F.lit(c).alias("column"), F.col(f"{c}__n").cast("long").alias("n"),
-                              adj.alias("skewness")))
-    out = row.select(F.explode(F.array(*parts)).alias("s")).select("s.column", "s.n", "s.skewness")
-    return out.withColumn("skewed", F.coalesce(F.abs("skewness") > threshold, F.lit(False)))
+    spark = df.sparkSession
+    names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "_i int, column string")
+    stats = long_values(df, cols, finite_only=True).groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"), F.skewness("x").alias("g1"), F.var_pop("x").alias("var"))
+    n = F.col("n").cast("double")
+    adj = (F.when(F.col("n").isNull() | (n < 3), F.lit(None).cast("double"))
+           .when(F.col("var") == 0, F.lit(0.0))
+           .otherwise(nan_to_null(F.col("g1")) * F.sqrt(n * (n - 1)) / (n - 2)))
+    out = names.join(stats, on="column", how="left").select(
+        "_i", "column", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), adj.alias("skewness"))
+    return (out.withColumn("skewed", F.coalesce(F.abs("skewness") > threshold, F.lit(False)))
+               .orderBy("_i").drop("_i"))
