@@ -34,13 +34,26 @@ def assembled(spark: SparkSession, root: str, today=TODAY, include_price: bool =
     # computed once, and a lost executor never recomputes from the raw feeds.
     base = crawl.bid_info(spark, root, today).checkpoint(eager=True)
     a = make_anchors(base, today)
-    parts = [crawl.financial_features(spark, root, today, a), crawl.revenue_features(spark, root, today, a)]
+    builders = [lambda: crawl.financial_features(spark, root, today, a),
+                lambda: crawl.revenue_features(spark, root, today, a)]
     if include_price:
-        parts.append(crawl.price_features(spark, root, today, a))
-    parts.append(crawl.market_features(spark, root, today, a))
-    parts = [p.checkpoint(eager=True) for p in parts]
-    labels = crawl.listing_labels(spark, root, today, base).checkpoint(eager=True) if include_labels else None
-    return join_parts(base, parts, labels)
+        builders.append(lambda: crawl.price_features(spark, root, today, a))
+    builders.append(lambda: crawl.market_features(spark, root, today, a))
+    if include_labels:
+        builders.append(lambda: crawl.listing_labels(spark, root, today, base))
+    tables = materialize_concurrently(builders)
+    labels = tables.pop() if include_labels else None
+    return join_parts(base, tables, labels)
+
+
+def materialize_concurrently(builders, workers: int = 4) -> list[DataFrame]:
+    """Build and checkpoint independent stage tables from a few driver threads, so their
+    jobs share the cluster instead of queueing one after another."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(lambda b=b: b().checkpoint(eager=True)) for b in builders]
+        return [f.result() for f in futures]
 
 
 def join_parts(base: DataFrame, parts: list[DataFrame], labels: DataFrame | None = None) -> DataFrame:
