@@ -73,3 +73,14 @@ def assert_same(got: list[tuple], want: list[tuple], key: int, rel: float = 1e-9
             if not _close(a, b, rel):
                 bad.append((k, i, a, b))
     assert not bad, f"{label}: {len(bad)} mismatches, e.g. {bad[:5]}"
+
+
+def assert_same_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9, label: str = "") -> None:
+    """Multiset comparison for results without a key (duplicates count)."""
+    def norm(row):
+        return tuple(("~", round(float(_norm(v)), 9)) if isinstance(_norm(v), float) else ("=", _norm(v))
+                     for v in row)
+    g, w = sorted(map(norm, got), key=repr), sorted(map(norm, want), key=repr)
+    assert len(g) == len(w), f"{label}: {len(g)} rows, expected {len(w)}"
+    bad = [(a, b) for a, b in zip(g, w) if a != b]
+    assert not bad, f"{label}: {len(bad)} differing rows, e.g. {bad[:3]}"
