@@ -106,6 +106,14 @@ def key_dedupe(feed: DataFrame) -> DataFrame:
     return latest_per_key(df, count_as="copies")
 
 
+def auction_keys(feed: DataFrame) -> DataFrame:
+    """Keys of the cleaned auctions, read from the few columns that decide them (the
+    latest surviving delivery of a key is kept, so its key set is the distinct keys of
+    the surviving rows)."""
+    narrow = feed.select("code", "bid_start", "market", "issue_type", "cancelled")
+    return filter_first_listings(clean_feed_rows(narrow)).select("code", "bid_start").distinct()
+
+
 def anchors(auctions: DataFrame, today="2027-01-01") -> DataFrame:
     """Point-in-time anchors: ``as_of = least(today, bid_start)``; look-backs use ``as_of``,
     outputs keep ``bid_start``."""

@@ -152,10 +152,9 @@ def permutation_importance(train: DataFrame, features: list[str], label: str, fo
         scored = model.setPredictionCol("pred").transform(swapped)
         perm = scored.groupBy("f", "r").agg(F.avg(F.abs(F.col("pred") - F.col("y"))).alias("mae"))
         base_scored = model.setPredictionCol("pred").transform(base.select("y", array_to_vector("v").alias("features")))
-        base_mae = base_scored.agg(F.avg(F.abs(F.col("pred") - F.col("y"))).alias("base"))
+        base_mae = base_scored.agg(F.avg(F.abs(F.col("pred") - F.col("y"))).alias("base")).collect()[0]["base"]
         imp = (perm.groupBy("f").agg(F.avg("mae").alias("mae"))
-                   .join(F.broadcast(base_mae), how="left", on=F.lit(True))
-                   .select("f", (F.col("mae") - F.col("base")).alias("importance"), F.lit(fold).alias("fold")))
+                   .select("f", (F.col("mae") - F.lit(base_mae)).alias("importance"), F.lit(fold).alias("fold")))
         per_fold.append(imp.collect())
         base.unpersist()
     spark = train.sparkSession

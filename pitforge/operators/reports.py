@@ -62,9 +62,10 @@ def mean_error_series(backtest: DataFrame, labels=presets.LABELS) -> DataFrame:
 
     per = backtest.select(*ANCHOR, mean_present(acts).alias("actual_mean"), mean_present(preds).alias("pred_mean"))
     per = per.withColumn("diff", F.col("pred_mean") - F.col("actual_mean"))
-    worst = per.agg(F.max(F.abs("diff")).alias("max_abs_error"))
-    return per.join(F.broadcast(worst), how="left", on=F.lit(True)).select(
-        *ANCHOR, "actual_mean", "pred_mean", "diff", "max_abs_error")
+    # The largest error is one scalar: computed first and attached as a literal.
+    worst = per.agg(F.max(F.abs("diff")).alias("m")).collect()[0]["m"]
+    return per.select(*ANCHOR, "actual_mean", "pred_mean", "diff",
+                      F.lit(worst).cast("double").alias("max_abs_error"))
 
 
 def label_history(results: DataFrame) -> DataFrame:
@@ -84,9 +85,13 @@ def scatter_points(df: DataFrame, x: str, y: str, size: str) -> DataFrame:
     pts = df.filter(ok(x) & ok(y) & ok(size)).select(
         *ANCHOR, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
         F.col(size).cast("double").alias("size"))
-    biggest = pts.agg(F.max("size").alias("_max"))
-    weight = F.when(F.col("_max") > 0, F.lit(50.0) * F.greatest(F.col("size"), F.lit(0.0)) / F.col("_max")).otherwise(F.lit(8.0))
-    return pts.join(F.broadcast(biggest), how="left", on=F.lit(True)).select(*ANCHOR, "x", "y", "size", weight.alias("weight"))
+    # The largest size is one scalar: computed first and attached as a literal.
+    biggest = pts.agg(F.max("size").alias("m")).collect()[0]["m"]
+    if biggest is not None and biggest > 0:
+        weight = F.lit(50.0) * F.greatest(F.col("size"), F.lit(0.0)) / F.lit(float(biggest))
+    else:
+        weight = F.lit(8.0)
+    return pts.select(*ANCHOR, "x", "y", "size", weight.alias("weight"))
 
 
 GRAIN_FORMATS = {"year": "yyyy", "month": "yyyy-MM"}

@@ -48,7 +48,8 @@ def auction_key_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anchors(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    return auc.anchors(bid_info(spark, root, today), today)
+    """Point-in-time anchors from the narrow key path (only five feed columns are read)."""
+    return auc.anchors(auc.auction_keys(Tables(spark, root).auctions), today)
 
 
 def chronological_order(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
