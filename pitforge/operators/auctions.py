@@ -31,6 +31,60 @@ def clean_feed_rows(df: DataFrame) -> DataFrame:
     return clean_sentinels(df)
 
 
+# Auction feed headers (after trimming) and the column each becomes; both spellings the
+# feed has used map to one column. The serial-number column is dropped.
+FEED_HEADER_MAP = {
+    "證券名稱": "name", "證券代號": "code", "發行市場": "market", "發行性質": "issue_type", "競拍方式": "auction_method",
+    "投標開始日": "bid_start", "投標結束日": "bid_end", "投標截止日": "bid_end", "開標日期": "open_date",
+    "撥券日期(上市、上櫃日期)": "listing_date", "主辦券商": "underwriter", "競拍數量(張)": "lots_offered",
+    "競拍股數": "lots_offered", "最低投標價格(元)": "floor_price", "最低每標單位(張)": "min_lots",
+    "取消競價拍賣(流標或取消)": "cancelled",
+}
+SERIAL_HEADER = "序號"
+
+
+def standardize_columns(df: DataFrame, mapping: dict[str, str] | None = None, now: Column | None = None,
+                        drop: tuple[str, ...] = (SERIAL_HEADER,)) -> DataFrame:
+    """Trim header names, rename them through ``mapping``, drop the serial number, and stamp
+    ``update_time`` with the run time (Taipei wall clock) when the feed has none."""
+    mapping = FEED_HEADER_MAP if mapping is None else mapping
+    cols = []
+    for c in df.columns:
+        name = c.strip().strip("　")
+        if name in drop:
+            continue
+        cols.append(F.col(f"`{c}`").alias(mapping.get(name, name)))
+    out = df.select(*cols)
+    if "update_time" not in out.columns:
+        out = out.withColumn("update_time", now if now is not None else taipei_now())
+    return out
+
+
+def coerce_types(df: DataFrame, spec: dict[str, str], zero_for_bad: tuple[str, ...] = ()) -> DataFrame:
+    """Cast by a column-to-type spec. Numbers lose thousands separators and padding and a bad
+    value becomes NULL (0 for the columns in ``zero_for_bad``); dates accept ``yyyy-MM-dd``,
+    ``yyyy/MM/dd``, ``yyyyMMdd`` and a leading date of a timestamp; strings are trimmed."""
+    from pitforge.functions.text import parse_plain_number
+
+    exprs = {}
+    for c, kind in spec.items():
+        if c not in df.columns:
+            continue
+        if kind in ("bigint", "int", "double"):
+            exprs[c] = parse_plain_number(F.col(c).cast("string"), unparsable_as_zero=c in zero_for_bad).cast(kind)
+        elif kind == "date":
+            t = trim_all(F.col(c).cast("string"))
+            exprs[c] = F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.try_to_date(t, "yyyy/MM/dd"),
+                                  F.try_to_date(t, "yyyyMMdd"),
+                                  F.try_to_date(F.regexp_extract(t, r"^(\d{4}[-/]\d{1,2}[-/]\d{1,2})", 1), "yyyy-M-d"),
+                                  F.try_to_date(F.regexp_extract(t, r"^(\d{4}[-/]\d{1,2}[-/]\d{1,2})", 1), "yyyy/M/d"))
+        elif kind == "string":
+            exprs[c] = trim_all(F.col(c).cast("string"))
+        else:
+            exprs[c] = F.col(c).try_cast(kind)
+    return df.withColumns(exprs) if exprs else df
+
+
 def filter_first_listings(df: DataFrame, types=presets.FIRST_LISTING_TYPES) -> DataFrame:
     """Drop cancelled rows (``'Y'``; NULL is kept), take the issue type from the market
     column when it names a first listing, and keep first listings only."""
@@ -71,6 +125,18 @@ def lifecycle_status(today) -> Column:
             .otherwise(F.lit(presets.FEATURES_COMPLETE)))
 
 
+def advance_status(df: DataFrame, today) -> DataFrame:
+    """Lifecycle promotion of stored rows: ``crawling`` becomes ``features_complete`` once
+    bidding has started, and ``features_complete`` becomes ``all_complete`` once listed
+    (both steps can happen in one run). Other rows keep their status."""
+    t = _date_lit(today)
+    step1 = F.when((F.col("status") == presets.CRAWLING) & (F.col("bid_start") <= t),
+                   F.lit(presets.FEATURES_COMPLETE)).otherwise(F.col("status"))
+    step2 = F.when((step1 == presets.FEATURES_COMPLETE) & (F.col("listing_date") <= t),
+                   F.lit(presets.ALL_COMPLETE)).otherwise(step1)
+    return df.withColumn("status", step2)
+
+
 def taipei_now() -> Column:
     """The run time as a zone-less Taipei wall-clock timestamp."""
     return F.from_utc_timestamp(F.current_timestamp(), "Asia/Taipei").cast("timestamp_ntz")

@@ -133,3 +133,30 @@ def test_filing_index_and_revenue_pages(spark):
     rev = {r["page_id"]: (r["revenue"], r["year_ago_revenue"], r["yoy"])
            for r in html.extract_monthly_revenue(pages).collect()}
     assert rev == {3: (1000.0, 800.0, 0.612), 4: (1000.0, 800.0, 0.612), 5: (None, None, None)}
+
+
+def test_advance_status_both_steps_in_one_run(spark):
+    from pitforge.operators.auctions import advance_status
+
+    df = spark.createDataFrame([("a", D(2026, 12, 1), D(2026, 12, 20), "crawling"),
+                                ("b", D(2026, 12, 1), None, "crawling"),
+                                ("c", D(2027, 2, 1), None, "crawling"),
+                                ("d", D(2026, 1, 1), D(2026, 2, 1), "all_complete")],
+                               "code string, bid_start date, listing_date date, status string")
+    got = {r["code"]: r["status"] for r in advance_status(df, "2027-01-01").collect()}
+    assert got == {"a": "all_complete", "b": "features_complete", "c": "crawling", "d": "all_complete"}
+
+
+def test_standardize_and_coerce_feed_columns(spark):
+    from pitforge.operators.auctions import coerce_types, standardize_columns
+
+    # Made-up feed rows with padded headers, a serial number and text-typed values.
+    raw = spark.createDataFrame([("1", " 10000001 ", "2024/01/05", "17,000", "230.27", "x")],
+                                "`序號` string, `證券代號 ` string, `投標開始日` string, `競拍股數` string, "
+                                "`最低投標價格(元)` string, `發行市場` string")
+    std = standardize_columns(raw, now=F.lit(None).cast("timestamp_ntz"))
+    assert std.columns == ["code", "bid_start", "lots_offered", "floor_price", "market", "update_time"]
+    typed = coerce_types(std, {"code": "string", "bid_start": "date", "lots_offered": "bigint",
+                               "floor_price": "double", "market": "double"}).collect()[0]
+    assert (typed["code"], typed["bid_start"], typed["lots_offered"], typed["floor_price"], typed["market"]) == \
+        ("10000001", D(2024, 1, 5), 17000, 230.27, None)
