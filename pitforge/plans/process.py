@@ -98,9 +98,15 @@ def wide_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
     return _materialized[key]
 
 
+_splits: dict[tuple, DataFrame] = {}
+
+
 def split_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    """The wide table with its ``split`` (train / test / predict)."""
-    return ordering.chronological_split(wide_table(spark, root, today))
+    """The wide table with its ``split`` (train / test / predict), checkpointed once per session."""
+    key = (id(spark), root, str(today))
+    if key not in _splits:
+        _splits[key] = ordering.chronological_split(wide_table(spark, root, today)).checkpoint(eager=True)
+    return _splits[key]
 
 
 def training_rows(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
