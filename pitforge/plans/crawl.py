@@ -76,15 +76,17 @@ def daily_bar_current(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_price_window(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
     """The last ten bars strictly before each anchor's as_of (from the previous month on)."""
-    bars = temporal.current_bars(Tables(spark, root).daily_bars)
-    w = temporal.trailing_price_window(anchors(spark, root, today), bars)
+    a = anchors(spark, root, today)
+    bars = temporal.current_bars(keyed.restrict_to_keys(Tables(spark, root).daily_bars, a, ["code"]))
+    w = temporal.trailing_price_window(a, bars)
     return w.select(*ANCHOR, "date", F.col("pos").cast("int").alias("pos"), "avg_price", "shares", "trades")
 
 
 def price_features(spark: SparkSession, root: str, today=TODAY, anchor_df: DataFrame | None = None) -> DataFrame:
     """history_price_info: eleven price features per anchor; anchors without bars get NULLs."""
     a = anchor_df if anchor_df is not None else anchors(spark, root, today)
-    bars = temporal.current_bars(Tables(spark, root).daily_bars)
+    # Bars of codes without an auction never reach the dedupe or the join.
+    bars = temporal.current_bars(keyed.restrict_to_keys(Tables(spark, root).daily_bars, a, ["code"]))
     feats = feat.price_features(temporal.trailing_price_window(a, bars))
     return keyed.pad_missing_keys(a, feats).select(*ANCHOR, *presets.PRICE_FEATURES)
 
