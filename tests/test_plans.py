@@ -68,3 +68,22 @@ def test_results_do_not_depend_on_partition_count(spark):
         assert sorted(crawl.chronological_order(spark, root).collect()) == b
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_market_facts_on_or_after_as_of_change_nothing(spark):
+    t = Tables(spark, data_dir("odd"))
+    as_of = dt.date(2024, 6, 14)
+    days = spark.createDataFrame([(as_of,)], "as_of date")
+    cut = F.lit(as_of)
+    # Made-up values replace every market row dated on or after as_of.
+    flows = t.investor_flows.withColumn("buy", F.when(F.col("date") >= cut, F.lit(1e15)).otherwise(F.col("buy")))
+    margins = t.margin_balances.withColumn(
+        "today_balance", F.when(F.col("date") >= cut, F.lit(-1e12)).otherwise(F.col("today_balance")))
+    bars = t.index_bars.withColumn("close", F.when(F.col("date") >= cut, F.lit(1.0)).otherwise(F.col("close")))
+
+    def all_features(f, m, b):
+        parts = [feat.institutional_flow(days, f), feat.margin_change(days, m), feat.us_index_returns(days, b),
+                 feat.local_index_stats(days, b)]
+        return [tuple(p.collect()[0]) for p in parts]
+
+    assert all_features(t.investor_flows, t.margin_balances, t.index_bars) == all_features(flows, margins, bars)
