@@ -63,8 +63,8 @@ BID_INFO_SCHEMA = _schema(
 )
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
@@ -80,8 +80,11 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
         reader = reader.schema(schema)
     if fmt == "csv":
         # Exported CSVs carry a UTF-8 BOM and spell infinity as 'inf'.
-        return (reader.option("header", True).option("encoding", "UTF-8")
-                .option("positiveInf", "inf").option("negativeInf", "-inf").csv(table_path(root, name)))
+        df = (reader.option("header", True).option("encoding", "UTF-8")
+              .option("positiveInf", "inf").option("negativeInf", "-inf").csv(table_path(root, name, "csv")))
+        # A UTF-8 byte-order mark sticks to the first header when no schema is declared.
+        first = df.columns[0] if df.columns else ""
+        return df.withColumnRenamed(first, first.lstrip("\ufeff")) if first.startswith("\ufeff") else df
     df = reader.parquet(table_path(root, name))
     if schema is not None:
         df = df.select([f.name for f in schema.fields])

@@ -160,3 +160,21 @@ def test_standardize_and_coerce_feed_columns(spark):
                                "floor_price": "double", "market": "double"}).collect()[0]
     assert (typed["code"], typed["bid_start"], typed["lots_offered"], typed["floor_price"], typed["market"]) == \
         ("10000001", D(2024, 1, 5), 17000, 230.27, None)
+
+
+def test_read_exported_csv_with_bom_and_infinity(spark, scratch):
+    import os
+    from pyspark.sql import types as T
+
+    from pitforge.sources.tables import read_table
+
+    folder = os.path.join(scratch, "csv_export")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "revenue_info.csv"), "w", encoding="utf-8-sig") as fh:
+        fh.write("code,bid_start,rev_mom\n10000001,2025-01-02,inf\n10000002,2025-01-03,\n10000003,2025-01-04,-inf\n")
+    schema = T.StructType([T.StructField("code", T.StringType()), T.StructField("bid_start", T.DateType()),
+                           T.StructField("rev_mom", T.DoubleType())])
+    typed = read_table(spark, folder, "revenue_info", schema=schema, fmt="csv").orderBy("code").collect()
+    assert [r["rev_mom"] for r in typed] == [float("inf"), None, float("-inf")]
+    inferred = read_table(spark, folder, "revenue_info", schema=None, fmt="csv")
+    assert inferred.columns[0] == "code"
