@@ -178,3 +178,15 @@ def test_read_exported_csv_with_bom_and_infinity(spark, scratch):
     assert [r["rev_mom"] for r in typed] == [float("inf"), None, float("-inf")]
     inferred = read_table(spark, folder, "revenue_info", schema=None, fmt="csv")
     assert inferred.columns[0] == "code"
+
+
+def test_statement_pages(spark):
+    # Made-up statement page: a header row, padded labels and accounting text.
+    page = ("<table><tr><th>會計項目</th><th>本期</th><th>前期</th></tr>"
+            "<tr><td>　資產總計 </td><td>4,974,004</td><td>6,197,557</td></tr>"
+            "<tr><td>基本每股盈餘  合計</td><td>(3.43)</td><td></td></tr></table>")
+    pages = spark.createDataFrame([(1, "statement", "c", 2025, 2, page), (2, "statement", "c", 2025, 3, "查詢過量")],
+                                  "page_id long, kind string, code string, year int, period int, html string")
+    rows = html.extract_statement_cells(pages).orderBy("row_no").collect()
+    assert [(r["row_no"], r["label"], r["current"], r["prior"]) for r in rows] == [
+        (1, "會計項目", "本期", "前期"), (2, "資產總計", "4,974,004", "6,197,557"), (3, "基本每股盈餘 合計", "(3.43)", "")]
