@@ -62,3 +62,43 @@ def test_half_even_matches_decimal_rounding(spark, ints, digits):
     q = Decimal(1).scaleb(-digits)
     want = [float(Decimal(repr(v)).quantize(q, rounding=ROUND_HALF_EVEN)) for v in values]
     assert got == want
+
+
+def roc_date_rule(text):
+    import datetime as dt
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{1,3})/(\d{1,2})/(\d{1,2})(?:\s.*)?", text.strip(SPACE), flags=re.S)
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(1)) + 1911, int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        return None
+
+
+@FAST
+@given(st.lists(st.tuples(st.integers(0, 130), st.integers(0, 14), st.integers(0, 33),
+                          st.sampled_from(["", " 10:12:33", "x", " "])), min_size=1, max_size=40))
+def test_roc_dates_follow_the_rule(spark, parts):
+    from pitforge.functions.text import parse_roc_date
+
+    texts = [f"{y}/{m:02d}/{d:02d}{tail}" for y, m, d, tail in parts]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = [r[0] for r in df.select(parse_roc_date("x")).collect()]
+    assert got == [roc_date_rule(t) for t in texts]
+
+
+@FAST
+@given(st.lists(st.tuples(st.integers(1, 130), st.sampled_from("一二三四五"), st.text(alphabet=" 　", max_size=3)),
+                min_size=1, max_size=30))
+def test_periods_ignore_spacing(spark, parts):
+    from pitforge.functions.text import roc_period_quarter, roc_period_year
+
+    texts = [f"{y}{sp}年{sp}第{q}季" for y, q, sp in parts]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = [(r[0], r[1]) for r in df.select(roc_period_year("x"), roc_period_quarter("x")).collect()]
+    quarters = {"一": 1, "二": 2, "三": 3, "四": 4}
+    want = [((y + 1911, quarters[q]) if q in quarters else (None, None)) for y, q, _ in parts]
+    assert got == want
