@@ -65,14 +65,20 @@ def exact_mean(c) -> Column:
     return F.coalesce(F.avg(exact(x)).cast("double"), F.avg(x.cast("double")))
 
 
-def div(a, b) -> Column:
+def div(a, b, exact_ties: bool = True) -> Column:
     """Division with IEEE results instead of ANSI errors: ``x/0`` is signed infinity,
-    ``0/0`` (and NaN results such as inf/inf) is NULL. Finite operands divide exactly
-    in decimals, so a ratio that is a rounding tie stays one; infinite operands (no
-    decimal form) fall back to double division."""
+    ``0/0`` (and NaN results such as inf/inf) is NULL.
+
+    With ``exact_ties`` (for results that are rounded next) finite operands divide in
+    decimals, so a ratio that is a rounding tie stays one; infinite operands fall back to
+    double division. Without it the quotient is the plain double quotient, which is what
+    an unrounded result should carry."""
     a, b = _col(a).cast("double"), _col(b).cast("double")
-    eb = exact(b)
-    quotient = F.coalesce(F.when(eb != 0, exact(a) / eb).cast("double"), a / b)
+    if exact_ties:
+        eb = exact(b)
+        quotient = F.coalesce(F.when(eb != 0, exact(a) / eb).cast("double"), a / b)
+    else:
+        quotient = a / b
     signed_inf = F.signum(a) * F.lit(_INF)
     return nan_to_null(F.when(b == 0, signed_inf).otherwise(quotient))
 

@@ -39,7 +39,7 @@ def derived_features(df: DataFrame) -> DataFrame:
         "market_heat": half_even(div("last_amount", "mean_amount"), 3),
         "roe_quality": half_even(F.coalesce((exact("roe") * exact("roe_growth")).cast("double"),
                                             nan_to_null(F.col("roe") * F.col("roe_growth"))), 3),
-        "gap_pct": div("last_price", "floor_price") - F.lit(1.0),
+        "gap_pct": div("last_price", "floor_price", exact_ties=False) - F.lit(1.0),
     })
 
 
