@@ -1,0 +1,15 @@
+"""Results that later steps read again, kept where every executor can reach them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from pitforge.session import shared_root
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Computes the rows once and keeps them in the shared checkpoint folder, so a lost executor costs no rerun."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()
