@@ -7,8 +7,8 @@ text's n-grams, so long and short texts compare. The score is the sparse dot pro
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,9 +23,27 @@ SAMPLE = 16_000
 SAMPLE_CHARS = 64_000_000
 EPOCHS = 5
 SCALE = 30.0
-RATE, SMOOTHING, L1, L2 = 0.5, 1.0, 0.01, 0.0
 THRESHOLD = 0.3
 
+
+@dataclass(frozen=True)
+class Form:
+    """How texts become feature values, and how the weights are regularised.
+
+    ``folded`` ignores case and punctuation. ``counted`` takes the number of times an n-gram stands in the text, for
+    labels that a single word decides; otherwise its share of the text counts, for labels about the whole.
+    """
+
+    folded: bool = False
+    counted: bool = False
+    rate: float = 0.5
+    l1: float = 0.01
+
+
+WHOLE_TEXT = Form()
+SINGLE_WORDS = Form(folded=True, counted=True, rate=0.3, l1=6.0)
+_FOLD = bytes(i if i > 127 else ord(chr(i).lower()) if chr(i).isalnum() else 32 for i in range(256))
+
 _SHAPE = np.arange(256, dtype=np.uint8)
 _SHAPE[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = ord("a")
 _SHAPE[ord("A") : ord("Z") + 1] = ord("A")
@@ -40,12 +58,12 @@ def _shape_hashes(found: text.Words) -> np.ndarray:
     return text.span_hashes(text.prefix_hashes(shapes[kept]), at[found.starts], at[found.ends])
 
 
-def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def features(texts: list[bytes], form: Form = WHOLE_TEXT) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all texts in one array, and where each text's begin; the last entry is the array's length.
 
     Every text has feature 0, its intercept, first.
     """
-    found = text.words(texts)
+    found = text.words([x.translate(_FOLD) for x in texts] if form.folded else texts)
     counts, owner = np.diff(found.first), found.owner()
     first = np.concatenate([[0], np.cumsum(1 + 4 * counts)])
     out = np.zeros(first[-1], np.int64)
@@ -61,19 +79,19 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def fit(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS) -> np.ndarray:
+def fit(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS, form: Form = WHOLE_TEXT) -> np.ndarray:
     """Weights after ``epochs`` passes; without texts all are zero, which scores everything 0.5."""
     z, n = np.zeros(2**BITS), np.zeros(2**BITS)
     cases = []
     for s in range(0, len(texts), 1000):
-        numbers, first = features(texts[s : s + 1000])
+        numbers, first = features(texts[s : s + 1000], form)
         for a, b in zip(first[:-1], first[1:], strict=True):
             found, times = np.unique(numbers[a + 1 : b], return_counts=True)
             cases.append((np.concatenate([[0], found]).astype(np.int32),
-                          np.concatenate([[1.0], SCALE * times / max(b - a - 1, 1)]).astype(np.float32)))
+                          np.concatenate([[1.0], times if form.counted else SCALE * times / max(b - a - 1, 1)]).astype(np.float32)))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        return np.where(np.abs(z) > L1, (np.sign(z) * L1 - z) / ((SMOOTHING + np.sqrt(n)) / RATE + L2), 0.0)
+        return np.where(np.abs(z) > form.l1, (np.sign(z) * form.l1 - z) * form.rate / (1 + np.sqrt(n)), 0.0)
 
     order = np.random.default_rng(0)
     for _ in range(epochs):
@@ -83,21 +101,22 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS) -> np.ndar
             w = weights(zi, ni)
             g = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - labels[i]) * x
             more = ni + g * g
-            z[at] = zi + g - (np.sqrt(more) - np.sqrt(ni)) / RATE * w
+            z[at] = zi + g - (np.sqrt(more) - np.sqrt(ni)) / form.rate * w
             n[at] = more
     return weights(z, n).astype(np.float32)
 
 
-def scores(texts: pd.Series, weights: np.ndarray) -> np.ndarray:
+def scores(texts: pd.Series, weights: np.ndarray, form: Form = WHOLE_TEXT) -> np.ndarray:
     """Probability of the label 1 for each text; empty and null texts have the intercept alone."""
-    numbers, first = features(text.encoded(texts))
+    numbers, first = features(text.encoded(texts), form)
     total = np.concatenate([[0.0], np.cumsum(weights[numbers], dtype=np.float64)])
     own = weights[0].astype(np.float64)
     rest = total[first[1:]] - total[first[:-1]] - own
-    return 1 / (1 + np.exp(-np.clip(own + SCALE * rest / np.maximum(np.diff(first) - 1, 1), -30, 30)))
+    factor = 1.0 if form.counted else SCALE / np.maximum(np.diff(first) - 1, 1)
+    return 1 / (1 + np.exp(-np.clip(own + factor * rest, -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = SAMPLE) -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", form: Form = WHOLE_TEXT, sample: int = SAMPLE) -> np.ndarray:
     """Fits the model on labelled documents outside the held-out fifth, at most about ``sample`` of them.
 
     The sample is every document whose hashed id lies below a bound, so it is the same on every run. It is fitted in
@@ -118,7 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: in
                     parts.append(part)
                     left -= int(part["text"].str.len().sum())
         every = pd.concat(parts).sort_values(["doc_id", "text"])
-        yield pd.DataFrame({"weights": [fit(text.encoded(every["text"]), every["_label"].to_numpy()).tobytes()]})
+        yield pd.DataFrame({"weights": [fit(text.encoded(every["text"]), every["_label"].to_numpy(), form=form).tobytes()]})
 
     made = cases.repartition(1).mapInPandas(run, "weights binary").collect()
     return np.frombuffer(made[0]["weights"], np.float32) if made else np.zeros(2**BITS, np.float32)
@@ -129,18 +148,18 @@ def held_out(key: str):
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The documents with ``score``; any column of that name is replaced. Nothing but the text enters the score."""
-    docs = docs.drop("score")
+def score(docs: DataFrame, weights: np.ndarray, form: Form = WHOLE_TEXT, to: str = "score") -> DataFrame:
+    """The documents with the column ``to``, which replaces any of that name. Only the text enters the score."""
+    docs = docs.drop(to)
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            parts = [scores(part["text"], model.value) for part in text.chunks(batch.to_frame("text"))]
+            parts = [scores(part["text"], model.value, form) for part in text.chunks(batch.to_frame("text"))]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
-    return docs.withColumn("score", of("text"))
+    return docs.withColumn(to, of("text"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
