@@ -19,9 +19,9 @@ from pitforge.llm import text
 
 BITS = 18
 #: Bound on the labelled documents that the model is fitted on, and on the characters in them.
-SAMPLE = 16_000
-SAMPLE_CHARS = 64_000_000
-EPOCHS = 5
+SAMPLE = 12_000
+SAMPLE_CHARS = 48_000_000
+EPOCHS = 3
 SCALE = 30.0
 THRESHOLD = 0.3
 
@@ -59,24 +59,23 @@ def _shape_hashes(found: text.Words) -> np.ndarray:
 
 
 def features(texts: list[bytes], form: Form = WHOLE_TEXT) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of all texts in one array, and where each text's begin; the last entry is the array's length.
+    """Feature numbers, one column for each word of all texts in turn, and where each text's words begin.
 
-    Every text has feature 0, its intercept, first.
+    Number 0 is the intercept, which no word has.
     """
     found = text.words([x.translate(_FOLD) for x in texts] if form.folded else texts)
-    counts, owner = np.diff(found.first), found.owner()
-    first = np.concatenate([[0], np.cumsum(1 + 4 * counts)])
-    out = np.zeros(first[-1], np.int64)
-    at = np.arange(len(owner)) * 4 + owner + 1
-    last = np.ones(len(owner), bool)
-    last[:-1] = owner[1:] != owner[:-1]
+    ends = found.first[1:][np.diff(found.first) > 0] - 1
     written = found.hashes()
-    same = ~last & (written == np.roll(written, -1))
-    for k, one in enumerate((written, _shape_hashes(found))):
-        after = np.where(last, np.uint64(1), np.roll(one, -1)) + same
-        for j, values in enumerate((one, text.mix(one + after * np.uint64(3)))):
-            out[at + 2 * k + j] = (text.mix(values + np.uint64(2 * k + j)) >> np.uint64(64 - BITS)).astype(np.int64)
-    return out, first
+    kinds = [written] if form.folded else [written, _shape_hashes(found)]
+    twice = np.zeros(len(written), np.uint64)
+    twice[:-1] = written[:-1] == written[1:]
+    out = np.empty((2 * len(kinds), len(written)), np.int32)
+    for k, one in enumerate(kinds):
+        after = np.roll(one, -1) * np.uint64(3) + twice
+        after[ends] = 1
+        for j, values in enumerate((one, one ^ after)):
+            out[2 * k + j] = (values * np.uint64(text.BASE + 2 * (2 * k + j)) >> np.uint64(64 - BITS)).astype(np.int32)
+    return np.maximum(out, 1), found.first
 
 
 def fit(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS, form: Form = WHOLE_TEXT) -> np.ndarray:
@@ -86,9 +85,9 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS, form: Form
     for s in range(0, len(texts), 1000):
         numbers, first = features(texts[s : s + 1000], form)
         for a, b in zip(first[:-1], first[1:], strict=True):
-            found, times = np.unique(numbers[a + 1 : b], return_counts=True)
-            cases.append((np.concatenate([[0], found]).astype(np.int32),
-                          np.concatenate([[1.0], times if form.counted else SCALE * times / max(b - a - 1, 1)]).astype(np.float32)))
+            found, times = np.unique(numbers[:, a:b], return_counts=True)
+            values = times if form.counted else SCALE * times / max(times.sum(), 1)
+            cases.append((np.concatenate([[0], found]), np.concatenate([[1.0], values])))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) > form.l1, (np.sign(z) * form.l1 - z) * form.rate / (1 + np.sqrt(n)), 0.0)
@@ -109,11 +108,12 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS, form: Form
 def scores(texts: pd.Series, weights: np.ndarray, form: Form = WHOLE_TEXT) -> np.ndarray:
     """Probability of the label 1 for each text; empty and null texts have the intercept alone."""
     numbers, first = features(text.encoded(texts), form)
-    total = np.concatenate([[0.0], np.cumsum(weights[numbers], dtype=np.float64)])
-    own = weights[0].astype(np.float64)
-    rest = total[first[1:]] - total[first[:-1]] - own
-    factor = 1.0 if form.counted else SCALE / np.maximum(np.diff(first) - 1, 1)
-    return 1 / (1 + np.exp(-np.clip(own + factor * rest, -30, 30)))
+    each = np.zeros(numbers.shape[1] + 1)
+    for row in numbers:
+        each[1:] += weights[row]
+    total = np.cumsum(each)[first]
+    factor = 1.0 if form.counted else SCALE / np.maximum(np.diff(first) * len(numbers), 1)
+    return 1 / (1 + np.exp(-np.clip(float(weights[0]) + factor * np.diff(total), -30, 30)))
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", form: Form = WHOLE_TEXT, sample: int = SAMPLE) -> np.ndarray:

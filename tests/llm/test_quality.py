@@ -71,4 +71,4 @@ def test_classifier_separates_held_out_rows(spark):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_features_of_nothing(texts):
     numbers, first = quality_classifier.features([b"" for _ in texts])
-    assert list(numbers) == [0] * len(texts) and len(first) == len(texts) + 1
+    assert numbers.shape == (4, 0) and len(first) == len(texts) + 1
