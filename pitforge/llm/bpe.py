@@ -13,12 +13,10 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,15 +50,6 @@ def listed(rows: pd.DataFrame, buckets: int) -> tuple[list[bytes], np.ndarray, l
     return [found[i] for i in order], np.searchsorted(bucket[order], np.arange(buckets + 1)), [moved[p] for p in places]
 
 
-def chunked(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
-    """Chunks with a number of their own, the same whenever the same partition is read again."""
-    for n, part in enumerate(part for batch in batches for part in text.chunks(batch, most=CHUNK)):
-        name = blake2b(f"{TaskContext.get().partitionId()} {n}".encode(), digest_size=8)
-        for x in text.encoded(part["text"]):
-            name.update(x)
-        yield int.from_bytes(name.digest(), "little", signed=True), part
-
-
 def encode(docs: DataFrame, tokenizer: bytes, key: str = "doc_id") -> DataFrame:
     """key, n_tokens and token_ids (little-endian unsigned 32-bit integers) of every document.
 
@@ -73,7 +62,7 @@ def encode(docs: DataFrame, tokenizer: bytes, key: str = "doc_id") -> DataFrame:
     model, kind = context.broadcast(tokenizer), rows.schema["key"].dataType.simpleString()
 
     def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk, part in chunked(batches):
+        for chunk, part in text.named_chunks(batches, CHUNK):
             found, first, _ = listed(part, buckets)
             used = np.flatnonzero(np.diff(first))
             yield pd.DataFrame({"chunk": chunk, "bucket": used, "words": [b" ".join(found[first[b] : first[b + 1]]) for b in used]})
@@ -97,7 +86,7 @@ def encode(docs: DataFrame, tokenizer: bytes, key: str = "doc_id") -> DataFrame:
             yield pd.DataFrame({"chunk": batch["chunk"], "bucket": batch["bucket"], "sizes": sizes, "ids": ids})
 
     def place_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk, part in chunked(batches):
+        for chunk, part in text.named_chunks(batches, CHUNK):
             yield pd.DataFrame({"chunk": chunk, "key": part["key"], "places": [packed(p) for p in listed(part, buckets)[2]]})
 
     def join(texts: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:

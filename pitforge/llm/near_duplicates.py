@@ -86,13 +86,14 @@ def candidates(classes: DataFrame) -> DataFrame:
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tail = pd.DataFrame({"tree": [], "place": [], "set": []})
+        tail = None
         for batch in batches:
-            rows = pd.concat([tail, batch]) if len(tail) else batch
+            rows = batch if tail is None else pd.concat([tail, batch])
+            held = len(rows) - len(batch)
             sets, trees = rows["set"].to_numpy(np.int64), rows["tree"].to_numpy(np.int64)
             place = np.frombuffer(b"".join(rows["place"]), ">u2").reshape(-1, LENGTH)
             for d in range(1, AHEAD + 1):
-                new = slice(max(len(tail) - d, 0), None)
+                new = slice(max(held - d, 0), None)
                 a, b = sets[:-d][new], sets[d:][new]
                 depth = np.cumprod(place[:-d] == place[d:], axis=1).sum(axis=1)[new]
                 near = (depth >= DEPTH) & (trees[:-d] == trees[d:])[new]

@@ -87,7 +87,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, key: st
     held = dealt(every, "block", blocks, "query_block", query_blocks)
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        out = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
         if len(left) and len(right):
             ids_q, q, ids, x = left["vec_id"].to_numpy(), np.stack(left["v"]), right["vec_id"].to_numpy(), np.stack(right["v"])
             for t in range(0, len(x), TILE[1]):
@@ -95,7 +95,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, key: st
                 near = rounded(part)
                 for s in range(0, len(q), TILE[0]):
                     out.append(tile(ids_q[s : s + TILE[0]], q[s : s + TILE[0]], ids[t : t + TILE[1]], part, near, k))
-        return pd.concat(out).astype({"query_id": "int64", "vec_id": "int64"})
+        return pd.concat(out)
 
     pair = ["query_block", "block", "size"]
     by_tile = asked.groupBy(*pair).cogroup(held.groupBy(*pair)).applyInPandas(run, FOUND)

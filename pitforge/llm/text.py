@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 2**64)
@@ -95,3 +97,12 @@ def chunks(frame: pd.DataFrame, column: str = "text", most: int = 4_000_000) ->
         sizes = frame[column].map(lambda x: len(x) if isinstance(x, str | bytes) else 0).to_numpy()
         for _, part in frame.groupby((np.cumsum(sizes) - sizes) // most, sort=False):
             yield part
+
+
+def named_chunks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[tuple[int, pd.DataFrame]]:
+    """Chunks with a number of their own, the same whenever the same partition of stored rows is read again."""
+    for n, part in enumerate(part for batch in batches for part in chunks(batch, most=most)):
+        name = blake2b(f"{TaskContext.get().partitionId()} {n}".encode(), digest_size=8)
+        for x in encoded(part["text"]):
+            name.update(x)
+        yield int.from_bytes(name.digest(), "little", signed=True), part
