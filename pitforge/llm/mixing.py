@@ -22,6 +22,8 @@ from pitforge.llm.storage import stored
 
 #: Target share of the tokens of each domain.
 TARGETS = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}
+#: Tokens of the domain with the largest share in the mix, by its tokens now. At 1 or more its documents all stay.
+GROWTH = 1.05
 STEPS = 60
 TOLERANCE = 1e-4
 #: Pull of the rates towards 1.
@@ -55,7 +57,9 @@ def rate(domains: list[str], steps: list[np.ndarray]) -> Column:
 
 
 def fit(rows: DataFrame, targets: Mapping[str, float] = TARGETS, most: int = STEPS) -> Column:
-    """Fits the rates over rows with ``tokens`` and one probability column per domain; the total stays as it is.
+    """Fits the rates over rows with ``tokens`` and one probability column per domain.
+
+    The size of the mix follows from the domain with the largest share, which grows by GROWTH.
 
     A domain without any tokens is left out, as no rate could fill it. Without tokens at all every rate is 1.
     """
@@ -70,7 +74,7 @@ def fit(rows: DataFrame, targets: Mapping[str, float] = TARGETS, most: int = STE
         return F.lit(1.0)
     present = have > 0
     want = np.array([targets[d] for d in domains]) * present
-    want *= have.sum() / want.sum()
+    want *= GROWTH * have[want.argmax()] / want.max()
     steps: list[np.ndarray] = []
     while len(steps) < most and np.abs(now - want).sum() > TOLERANCE * have.sum():
         steps.append(np.where(present, (now - want) / np.where(present, have, 1), 0.0))
@@ -91,6 +95,13 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGE
     return rows.withColumn("rate", fit(rows, targets)).withColumn("copies", copies("doc_id", F.col("rate")))
 
 
+def resampled(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
+    """The documents in the mix: each row as often as its number of copies says, with its columns as they came."""
+    rows = posteriors(docs.select(F.struct("*").alias("_row"), "doc_id", "text"), labels)
+    rates = fit(stored(rows.select("tokens", *targets)), targets)
+    return rows.select("_row", F.explode(F.array_repeat(F.lit(0), copies("doc_id", rates)))).select("_row.*")
+
+
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Domain posteriors and sampling rate of every document for the target weights."""
     return mix(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))

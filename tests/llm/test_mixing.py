@@ -13,7 +13,7 @@ def test_rates_reach_the_targets(spark):
     rates = docs.withColumn("rate", mixing.fit(docs, {"clean": 0.6, "poor": 0.3, "toxic": 0.1}, 200)).toPandas()
     totals = np.array([(rates.tokens * rates.rate * rates[d]).sum() for d in ("clean", "poor", "toxic")])
     assert np.allclose(totals / totals.sum(), [0.6, 0.3, 0.1], atol=0.01)
-    assert abs(totals.sum() / rates.tokens.sum() - 1) < 0.01 and (rates.rate >= 0).all()
+    assert abs(totals[0] / (rates.tokens * rates.clean).sum() - mixing.GROWTH) < 0.01 and (rates.rate >= 0).all()
 
 
 def test_odd_rows(spark):
