@@ -210,16 +210,20 @@ def cut_shared(docs: DataFrame, search: Search, key: str, finish: Callable, sche
         lead, group = order[new], np.empty(len(order), np.int64)
         group[order] = np.cumsum(new) - 1
         first, last = np.zeros(len(lead), np.int64), np.full(len(lead), -1, np.int64)
-        share = (np.cumsum(size[lead]) - size[lead]) // AT_ONCE
-        edge = np.flatnonzero(np.concatenate([[True], mark[lead][1:] != mark[lead][:-1]]))
-        cuts = edge[np.concatenate([[True], share[edge][1:] != share[edge][:-1]])]
-        for a, b in zip(cuts, [*cuts[1:], len(lead)], strict=True):
-            if b - a > 1 or search.everywhere:
-                held = [raw[s : s + n].tobytes() for s, n in zip(begin[lead[a:b]], size[lead[a:b]], strict=True)]
-                first[a:b], last[a:b] = search.compare(held, key[lead[a:b]])
+        # A piece that has its mark alone shares no window with another one. It may repeat its own, which matters only
+        # where every repeat goes, and not if all of it goes as a copy.
+        _, which, others = np.unique(mark[lead], return_inverse=True, return_counts=True)
+        copies = np.bincount(group) > 1
+        asked = np.flatnonzero((others[which] > 1) | (~copies if search.everywhere else False))
+        used = lead[asked]
+        share = (np.cumsum(size[used]) - size[used]) // AT_ONCE
+        edge = np.flatnonzero(np.diff(mark[used], prepend=~mark[used[:1]]))
+        cuts = edge[np.diff(share[edge], prepend=-1) > 0]
+        for a, b in zip(cuts, np.append(cuts, len(used))[1:], strict=True):
+            held = [raw[s : s + n].tobytes() for s, n in zip(begin[used[a:b]], size[used[a:b]], strict=True)]
+            first[asked[a:b]], last[asked[a:b]] = search.compare(held, key[used[a:b]])
         begins, ends = first[group], last[group]
-        copies = np.bincount(group)[group] > 1
-        whole = copies if search.everywhere else key > key[lead][group]
+        whole = copies[group] if search.everywhere else key > key[lead][group]
         begins[whole], ends[whole] = 0, LAST >> 32
         edges = np.cumsum([0, *count])
         for r, a, b in zip(every, edges[:-1], edges[1:], strict=True):
