@@ -106,7 +106,7 @@ def pieces(found: Symbols, search: Search) -> Pieces:
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     start, size = np.repeat(start, parts) + nth * grams, np.minimum(np.repeat(size, parts) - nth * grams, grams)
     name = text.span_hashes(text.prefix_hashes(found.values), start, start + size + search.width - 1)
-    return Pieces(start, size, owner[start], marks[start], name)
+    return Pieces(start, size, owner[start], text.mix(marks[start]), name)  # minima crowd near 0; buckets need them even
 
 
 def bucket_starts(marks: np.ndarray, buckets: int) -> np.ndarray:
