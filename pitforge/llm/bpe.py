@@ -12,18 +12,20 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pitforge.llm import text
 
 VOCABULARY = "word_bpe_49k.json"
-CHUNK = 8_000_000
+CHUNK = 4_000_000
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -38,16 +40,12 @@ def unpacked(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def listed(rows: pd.DataFrame, buckets: int) -> tuple[list[bytes], np.ndarray, list[np.ndarray]]:
-    """Distinct words by bucket, where each bucket's begin, and every text as positions in that list."""
-    known: dict[bytes, int] = {}
-    places = [np.array([known.setdefault(w, len(known)) for w in x.split()], np.int64) for x in text.encoded(rows["text"])]
-    found = list(known)
-    bucket = np.array([zlib.crc32(w) % buckets for w in found], np.int64)
+def listed(found: Iterable[bytes], buckets: int) -> tuple[list[bytes], np.ndarray]:
+    """Distinct words by bucket, and where each bucket's begin."""
+    known = list(dict.fromkeys(found))
+    bucket = np.fromiter(map(zlib.crc32, known), np.int64, len(known)) % buckets
     order = np.argsort(bucket, kind="stable")
-    moved = np.empty(len(order), np.int64)
-    moved[order] = np.arange(len(order))
-    return [found[i] for i in order], np.searchsorted(bucket[order], np.arange(buckets + 1)), [moved[p] for p in places]
+    return [known[i] for i in order], np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
 def encode(docs: DataFrame, tokenizer: bytes, key: str = "doc_id") -> DataFrame:
@@ -63,7 +61,7 @@ def encode(docs: DataFrame, tokenizer: bytes, key: str = "doc_id") -> DataFrame:
 
     def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk, part in text.named_chunks(batches, CHUNK):
-            found, first, _ = listed(part, buckets)
+            found, first = listed(b"\n".join(text.encoded(part["text"])).split(), buckets)
             used = np.flatnonzero(np.diff(first))
             yield pd.DataFrame({"chunk": chunk, "bucket": used, "words": [b" ".join(found[first[b] : first[b + 1]]) for b in used]})
 
@@ -87,7 +85,10 @@ def encode(docs: DataFrame, tokenizer: bytes, key: str = "doc_id") -> DataFrame:
 
     def place_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk, part in text.named_chunks(batches, CHUNK):
-            yield pd.DataFrame({"chunk": chunk, "key": part["key"], "places": [packed(p) for p in listed(part, buckets)[2]]})
+            found = [x.split() for x in text.encoded(part["text"])]
+            place = {w: i for i, w in enumerate(listed(chain.from_iterable(found), buckets)[0])}
+            places = [packed(np.fromiter(map(place.__getitem__, x), np.uint32, len(x))) for x in found]
+            yield pd.DataFrame({"chunk": chunk, "key": part["key"], "places": places})
 
     def join(texts: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
         encoded = encoded.sort_values("bucket")
@@ -122,15 +123,17 @@ def pieces(tokenizer: bytes) -> list[str]:
 
 def decode(rows: DataFrame, tokenizer: bytes) -> DataFrame:
     """Adds ``decoded``: the pieces of token_ids joined by spaces, as a tokenizer without a decoder returns them."""
+    rows = rows.drop("decoded")
     table = rows.sparkSession.sparkContext.broadcast(pieces(tokenizer))
 
-    @F.pandas_udf("string")
-    def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = np.array(table.value, object)
         for batch in batches:
-            yield batch.map(lambda raw: " ".join(names[np.frombuffer(raw, "<u4")]))
+            for s in range(0, len(batch), 500):  # few texts at a time, as they outgrow their ids
+                part = batch.iloc[s : s + 500]
+                yield part.assign(decoded=[" ".join(names[np.frombuffer(raw, "<u4")]) for raw in part["token_ids"]])
 
-    return rows.withColumn("decoded", join("token_ids"))
+    return rows.mapInPandas(join, StructType([*rows.schema, StructField("decoded", StringType())]))
 
 
 def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
