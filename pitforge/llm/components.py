@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pitforge.llm.storage import stored
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-
 def components(links: DataFrame) -> DataFrame:
     """node and component, the smallest node that it reaches, for every node of the links (a, b).
 
@@ -19,15 +15,20 @@ def components(links: DataFrame) -> DataFrame:
     smallest node it knows. The number of steps grows with the logarithm of the longest path. Each step is stored, so
     the plan stays short. Links of a node with itself, repeated and null ones change nothing.
     """
-    stars = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before, now = None, _state(stars)
+
+    def kept(rows: DataFrame) -> tuple[DataFrame, dict]:
+        """Stores the distinct links, with a summary that shows whether a step changed any."""
+        seen = Observation()
+        rows = rows.distinct().observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum"))
+        return stored(rows), seen.get
+
+    stars, now = kept(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    before = None
     while now != before:
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        larger = both.where("b > a").join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        joined = larger.join(least, "a")
-        stars = stored(joined.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                       .union(least.select("a", "least")).distinct())
-        before, now = now, _state(stars)
+        ends = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
+        before, (stars, now) = now, kept(larger.join(least, "a").select(ends.alias("a"), F.col("least").alias("b")))
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())

@@ -119,7 +119,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
         return pd.Series([one(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
     first, second = (sets.select(F.col("set").alias(x), F.col("hashes").alias(f"of_{x}")) for x in "ab")
-    return pairs.select("a", "b").join(first, "a").join(second, "b").where(similar("of_a", "of_b")).select("a", "b")
+    return pairs.join(first, "a").join(second, "b").where(similar("of_a", "of_b")).select(pairs.columns)
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -154,12 +154,14 @@ def group(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY, key
     best = Window.partitionBy("node").orderBy(F.desc("depth"), "a", "b")
     ends = pairs.select("*", F.explode(F.array("a", "b")).alias("node"))
     leading = ends.withColumn("n", F.row_number().over(best)).where(F.col("n") <= FIRST).select("a", "b").distinct()
-    links = stored(confirmed(leading, sets, similarity))
-    reached = components(links)
+    reached = components(confirmed(leading, sets, similarity))
     side = lambda x: reached.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}"))
-    open_pairs = (pairs.join(leading, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
-                  .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")))
-    reached = components(links.union(confirmed(open_pairs, sets, similarity)))
+    apart = (pairs.join(leading, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
+             .select("a", "b", F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b")).where("in_a <> in_b"))
+    joined = components(confirmed(apart, sets, similarity).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
+    alone = joined.select("node", F.col("node").alias("component")).union(reached)
+    reached = (alone.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+               .groupBy("node").agg(F.min(F.coalesce("whole", "component")).alias("component")))
 
     joined = classes.select("set", "key").join(reached.withColumnRenamed("node", "set"), "set")
     smallest = joined.groupBy("component").agg(F.min("key").alias("component_id"))
