@@ -46,9 +46,11 @@ def parse_accounting_amount(c) -> Column:
 
 
 def parse_plain_number(c, unparsable_as_zero: bool = False) -> Column:
-    """Number text with thousands separators and padding; unparsable gives NULL (or 0)."""
+    """Number text with thousands separators and padding; unparsable gives NULL (or 0).
+    The texts for infinity and not-a-number are no numbers either."""
     kept = F.regexp_replace(_col(c), r"[,\s　]", "")
-    value = F.when(kept == "", F.lit(None).cast("double")).otherwise(kept.try_cast("double"))
+    value = F.when(kept != "", kept.try_cast("double"))
+    value = F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
     if unparsable_as_zero:
         return F.coalesce(value, F.lit(0.0))
     return value

@@ -38,6 +38,10 @@ FEED_HEADER_MAP = {
     "投標開始日": "bid_start", "投標結束日": "bid_end", "投標截止日": "bid_end", "開標日期": "open_date",
     "撥券日期(上市、上櫃日期)": "listing_date", "主辦券商": "underwriter", "競拍數量(張)": "lots_offered",
     "競拍股數": "lots_offered", "最低投標價格(元)": "floor_price", "最低每標單位(張)": "min_lots",
+    "最低每標單投標數量(張)": "min_lots", "最高投(得)標數量(張)": "max_lots", "保證金成數(%)": "deposit_pct",
+    "每一投標單投標處理費(元)": "bid_fee", "得標總金額(元)": "total_won", "得標手續費率(%)": "win_fee_pct",
+    "合格投標數量(張)": "valid_lots", "最低得標價格(元)": "min_win_price", "最高得標價格(元)": "max_win_price",
+    "得標加權平均價格(元)": "avg_win_price", "實際承銷價格(元)": "offer_price",
     "取消競價拍賣(流標或取消)": "cancelled",
 }
 SERIAL_HEADER = "序號"
@@ -71,7 +75,7 @@ def coerce_types(df: DataFrame, spec: dict[str, str], zero_for_bad: tuple[str, .
         if c not in df.columns:
             continue
         if kind in ("bigint", "int", "double"):
-            exprs[c] = parse_plain_number(F.col(c).cast("string"), unparsable_as_zero=c in zero_for_bad).cast(kind)
+            exprs[c] = parse_plain_number(F.col(c).cast("string"), unparsable_as_zero=c in zero_for_bad).try_cast(kind)
         elif kind == "date":
             t = trim_all(F.col(c).cast("string"))
             exprs[c] = F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.try_to_date(t, "yyyy/MM/dd"),

@@ -301,11 +301,12 @@ FIN_STMTS_COLUMNS = (
 
 def outcome_labels(auctions: DataFrame, first_bar: DataFrame) -> DataFrame:
     """First-day bar (rounded to 3 places) and three labels ``r(p / floor_price - 1, 3)``
-    for the first-day close, lowest and weighted winning bids; NULL unless floor > 0."""
+    for the first-day close, lowest and weighted winning bids; NULL unless floor > 0.
+    An auction without a bar has no labels at all."""
     measures = ["volume", "amount", "open", "high", "low", "close", "spread", "trades"]
     df = auctions.select(*ANCHOR, "listing_date", "floor_price", "min_win_price", "avg_win_price").join(
-        first_bar.select(*ANCHOR, *measures), on=ANCHOR, how="left")
-    floor_ok = F.col("floor_price") > 0
+        first_bar.select(*ANCHOR, *measures, F.lit(True).alias("_traded")), on=ANCHOR, how="left")
+    floor_ok = (F.col("floor_price") > 0) & F.col("_traded")
 
     def markup(p):
         return F.when(floor_ok, half_even(pct_change(p, "floor_price"), 3)).otherwise(_null())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitforge import presets
+from pitforge.session import stored
 
 
 def global_position(df: DataFrame, order: list[str], out: str = "seq", total: str | None = None,
@@ -15,14 +16,16 @@ def global_position(df: DataFrame, order: list[str], out: str = "seq", total: st
     Rows are range-partitioned on the order columns and sorted within partitions; each row's
     position is its partition's offset (a running sum over the per-partition counts, a
     table with one row per partition, broadcast) plus its index inside the partition.
-    The range exchange is reused by both branches, so counts and rows agree. With a unique
-    order the result does not depend on the partitioning.
+    The rows are stored with their partition and index before they are counted: two range
+    exchanges of the same rows may draw different borders. With a unique order the result
+    does not depend on the partitioning.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
                     .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    tagged = stored(tagged)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_off"),

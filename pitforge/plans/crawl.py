@@ -184,7 +184,8 @@ def financial_features(spark: SparkSession, root: str, today=TODAY, anchor_df: D
     # Only the statements of the chosen filings are parsed.
     items = feat.line_items(t.statement_cells, t.synonyms, statements=filing)
     filing = filing.drop("period_key")
-    joined = filing.join(items, on=["code", "year", "quarter", "scope"], how="left")
+    # A filing without any item counts as none, so its auction gets NULL in every column.
+    joined = filing.join(items, on=["code", "year", "quarter", "scope"])
     ratios = feat.financial_ratios(joined)
     return keyed.pad_missing_keys(a, ratios).select(*ANCHOR, *feat.FIN_STMTS_COLUMNS)
 

@@ -26,6 +26,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 MONTH_COLUMN = "bid_month"
+WRITERS_PER_MONTH = 8
 
 
 def write_table(df: DataFrame, path: str, schema: T.StructType | None = None, mode: str = "append",
@@ -41,7 +42,9 @@ def write_table(df: DataFrame, path: str, schema: T.StructType | None = None, mo
     if month_of:
         writer_df = writer_df.withColumn(MONTH_COLUMN, F.date_format(F.col(month_of), "yyyy-MM"))
         partition_cols = [MONTH_COLUMN]
-        writer_df = writer_df.repartition(MONTH_COLUMN)
+        # A month may hold most rows, so it is spread over several writers.
+        spread = F.pmod(F.xxhash64(F.struct(*out.columns)), F.lit(WRITERS_PER_MONTH))
+        writer_df = writer_df.repartition(MONTH_COLUMN, spread)
     if sort_by:
         writer_df = writer_df.sortWithinPartitions(*(partition_cols + [sort_by]))
     writer = writer_df.write.mode(mode)
@@ -103,7 +106,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to record that a stage committed)."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from pitforge.operators import auctions as auc
 from pitforge.session import new_run_folder
+from pitforge.sources import sinks
 from pitforge.sources.tables import INPUT_SCHEMAS, table_path
 from pitforge.streaming.upsert import current_table, upsert_batch
 
+#: Files of one batch. Every batch writes the table anew, so a backlog is read in few large ones.
+MAX_FILES = 1000
 BAR_MEASURES = ["shares", "amount", "high", "low", "avg_price", "trades"]
 
 
@@ -54,14 +57,14 @@ def _file_stream(spark: SparkSession, table: str, source: str, max_files: int) -
     """Parquet file stream of a landed table; ``source`` is a folder or a single file."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
     path = source.rstrip("/")
-    if path.endswith(".parquet"):
+    if not sinks.is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
 def ingest_bar_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                      max_files: int = 1) -> DataFrame:
+                      max_files: int = MAX_FILES) -> DataFrame:
     """Stream daily-bar files from ``source`` into the current bar table and return it."""
     stream = _file_stream(spark, "daily_bars", source, max_files)
     run_stream(bar_state(stream), ["code", "date"], table_root, checkpoint)
@@ -69,7 +72,7 @@ def ingest_bar_stream(spark: SparkSession, source: str, table_root: str, checkpo
 
 
 def ingest_auction_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                          today="2027-01-01", max_files: int = 1) -> DataFrame:
+                          today="2027-01-01", max_files: int = MAX_FILES) -> DataFrame:
     """Stream auction deliveries into the bid_info current table (status recomputed)."""
     stream = _file_stream(spark, "auctions", source, max_files)
     run_stream(auction_state(stream), ["code", "bid_start"], table_root, checkpoint,

@@ -54,3 +54,10 @@ def test_expanding_folds_twenty_rows(spark):
     assert [sorted(valid[i]) for i in range(5)] == [[5, 6, 7], [8, 9, 10], [11, 12, 13], [14, 15, 16], [17, 18, 19]]
     fold0_train = sorted(r["seq"] for r in folds if r["fold"] == 0 and r["role"] == "train")
     assert fold0_train == [0, 1, 2, 3, 4]
+
+
+def test_positions_of_many_rows_with_extra_columns(spark):
+    rows = spark.range(120_000, numPartitions=3).selectExpr(
+        "id * 7919 % 120000 as key", "repeat('x', int(id % 50)) as name", "id * 2.5 as price", "array(id, id) as more")
+    out = global_position(rows, ["key"], "seq", total="n", partitions=7)
+    assert out.where("seq = key and n = 120000").count() == 120_000

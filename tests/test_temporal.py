@@ -93,3 +93,13 @@ def test_outcome_labels(spark):
     got = {r["code"]: (r["profit_rate"], r["min_markup"], r["avg_markup"])
            for r in feat.outcome_labels(auctions, bars).collect()}
     assert got == {"a": (0.6, 0.2, 0.3), "b": (None, None, None)}
+
+
+def test_auction_without_a_bar_has_no_labels(spark):
+    key = [("1", D(2024, 1, 2)), ("2", D(2024, 1, 2))]
+    auctions = spark.createDataFrame([(*k, D(2024, 2, 1), 10.0, 12.0, 13.0) for k in key],
+                                     "code string, bid_start date, listing_date date, floor_price double, min_win_price double, avg_win_price double")
+    bars = spark.createDataFrame([(*key[0], 1, 1.0, 1.0, 1.0, 1.0, 11.0, 1.0, 1)],
+                                 "code string, bid_start date, volume long, amount double, open double, high double, low double, close double, spread double, trades long")
+    got = {r["code"]: (r["profit_rate"], r["min_markup"], r["avg_markup"]) for r in feat.outcome_labels(auctions, bars).collect()}
+    assert got == {"1": (0.1, 0.2, 0.3), "2": (None, None, None)}
