@@ -11,14 +11,16 @@ documents is one sum. Nothing per document leaves the executors.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitforge.llm import quality_classifier as classifier
-from pitforge.llm.storage import stored
+from pitforge.llm import text
+from pitforge.session import stored
 
 #: Target share of the tokens of each domain.
 TARGETS = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}
@@ -28,7 +30,6 @@ STEPS = 60
 TOLERANCE = 1e-4
 #: Pull of the rates towards 1.
 EVENNESS = 0.01
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def posteriors(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -36,14 +37,20 @@ def posteriors(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A text is toxic or not, and if not, clean or poor in quality. Tokens are words. Columns of these names are replaced.
     """
-    quality = classifier.train(docs, labels)
-    toxic = classifier.train(docs, labels, "toxic", classifier.SINGLE_WORDS)
-    scored = classifier.score(docs, quality, to="_quality")
-    scored = classifier.score(scored, toxic, classifier.SINGLE_WORDS, to="_toxic")
-    return scored.withColumns({
-        "tokens": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-        "toxic": F.col("_toxic"), "poor": (1 - F.col("_toxic")) * (1 - F.col("_quality")),
-        "clean": (1 - F.col("_toxic")) * F.col("_quality")}).drop("_quality", "_toxic")
+    models = docs.sparkSession.sparkContext.broadcast((
+        classifier.train(docs, labels), classifier.train(docs, labels, "toxic", classifier.SINGLE_WORDS)))
+
+    @F.pandas_udf("quality double, toxic double, tokens long")
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.concat([pd.DataFrame({
+                "quality": classifier.scores(part["text"], models.value[0]),
+                "toxic": classifier.scores(part["text"], models.value[1], classifier.SINGLE_WORDS),
+                "tokens": [len(x.split()) for x in text.encoded(part["text"])]}) for part in text.chunks(batch.to_frame("text"))])
+
+    good, toxic = F.col("_read.quality"), F.col("_read.toxic")
+    return docs.withColumn("_read", read("text")).withColumns({
+        "tokens": F.col("_read.tokens"), "toxic": toxic, "poor": (1 - toxic) * (1 - good), "clean": (1 - toxic) * good}).drop("_read")
 
 
 def rate(domains: list[str], steps: list[np.ndarray]) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -78,16 +79,21 @@ def features(texts: list[bytes], form: Form = WHOLE_TEXT) -> tuple[np.ndarray, n
     return np.maximum(out, 1), found.first
 
 
-def fit(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS, form: Form = WHOLE_TEXT) -> np.ndarray:
-    """Weights after ``epochs`` passes; without texts all are zero, which scores everything 0.5."""
-    z, n = np.zeros(2**BITS), np.zeros(2**BITS)
-    cases = []
-    for s in range(0, len(texts), 1000):
-        numbers, first = features(texts[s : s + 1000], form)
+def cases(texts: list[bytes], form: Form = WHOLE_TEXT) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct feature numbers of each text with their values, the intercept first."""
+    out = []
+    for s in range(0, len(texts), 500):
+        numbers, first = features(texts[s : s + 500], form)
         for a, b in zip(first[:-1], first[1:], strict=True):
             found, times = np.unique(numbers[:, a:b], return_counts=True)
             values = times if form.counted else SCALE * times / max(times.sum(), 1)
-            cases.append((np.concatenate([[0], found]), np.concatenate([[1.0], values])))
+            out.append((np.concatenate([[0], found]).astype(np.int32), np.concatenate([[1.0], values]).astype(np.float32)))
+    return out
+
+
+def fit(cases: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = EPOCHS, form: Form = WHOLE_TEXT) -> np.ndarray:
+    """Weights after ``epochs`` passes; without cases all are zero, which scores everything 0.5."""
+    z, n = np.zeros(2**BITS), np.zeros(2**BITS)
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) > form.l1, (np.sign(z) * form.l1 - z) * form.rate / (1 + np.sqrt(n)), 0.0)
@@ -127,19 +133,20 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", form: Form
     usable = usable.groupBy("doc_id").agg(F.max(label).cast("double").alias("_label"))
     share = min(1.0, sample / max(usable.count(), 1))
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    cases = (docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("doc_id", "text", "_label"))
+    known = (docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("doc_id", "text", "_label"))
 
     def run(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, left = [pd.DataFrame({"doc_id": [], "text": [], "_label": []})], SAMPLE_CHARS
-        for batch in rows:
-            for part in text.chunks(batch):
-                if left > 0:
-                    parts.append(part)
-                    left -= int(part["text"].str.len().sum())
-        every = pd.concat(parts).sort_values(["doc_id", "text"])
-        yield pd.DataFrame({"weights": [fit(text.encoded(every["text"]), every["_label"].to_numpy(), form=form).tobytes()]})
-
-    made = cases.repartition(1).mapInPandas(run, "weights binary").collect()
+        held, keys, left = [], [], SAMPLE_CHARS
+        for part in (part for batch in rows for part in text.chunks(batch)):
+            if left > 0:
+                raw = text.encoded(part["text"])
+                left -= sum(map(len, raw))
+                held += cases(raw, form)
+                keys += [(str(k), crc32(x), y) for k, x, y in zip(part["doc_id"], raw, part["_label"], strict=True)]
+        order = sorted(range(len(keys)), key=keys.__getitem__)  # the same on every run
+        yield pd.DataFrame({"weights": [fit([held[i] for i in order], np.array([keys[i][2] for i in order]), form=form).tobytes()]})
+
+    made = known.repartition(1).mapInPandas(run, "weights binary").collect()
     return np.frombuffer(made[0]["weights"], np.float32) if made else np.zeros(2**BITS, np.float32)
 
 
