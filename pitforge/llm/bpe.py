@@ -55,7 +55,7 @@ def encode(docs: DataFrame, tokenizer: bytes, key: str = "doc_id") -> DataFrame:
     drop white space. Null and empty texts have no tokens. Repeated rows each return. The documents are read twice, so
     they must come from stored data; rows that change in between end the job with an error.
     """
-    rows = docs.select(F.col(key).alias("key"), "text")
+    rows = text.in_small_batches(docs).select(F.col(key).alias("key"), "text")
     context, buckets = docs.sparkSession.sparkContext, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     model, kind = context.broadcast(tokenizer), rows.schema["key"].dataType.simpleString()
 
@@ -123,15 +123,13 @@ def pieces(tokenizer: bytes) -> list[str]:
 
 def decode(rows: DataFrame, tokenizer: bytes) -> DataFrame:
     """Adds ``decoded``: the pieces of token_ids joined by spaces, as a tokenizer without a decoder returns them."""
-    rows = rows.drop("decoded")
+    rows = text.in_small_batches(rows).drop("decoded")
     table = rows.sparkSession.sparkContext.broadcast(pieces(tokenizer))
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = np.array(table.value, object)
         for batch in batches:
-            for s in range(0, len(batch), 500):  # few texts at a time, as they outgrow their ids
-                part = batch.iloc[s : s + 500]
-                yield part.assign(decoded=[" ".join(names[np.frombuffer(raw, "<u4")]) for raw in part["token_ids"]])
+            yield batch.assign(decoded=[" ".join(names[np.frombuffer(raw, "<u4")]) for raw in batch["token_ids"]])
 
     return rows.mapInPandas(join, StructType([*rows.schema, StructField("decoded", StringType())]))
 

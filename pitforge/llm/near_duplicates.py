@@ -61,7 +61,7 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def described(docs: DataFrame, width: int, key: str) -> DataFrame:
     """key, n_shingles, set (its number) and signature of every document; the last two are null for empty sets."""
-    rows = docs.select(F.col(key).alias("key"), "text")
+    rows = text.in_small_batches(docs).select(F.col(key).alias("key"), "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

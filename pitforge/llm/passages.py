@@ -136,7 +136,7 @@ def cut_shared(docs: DataFrame, search: Search, key: str, finish: Callable, sche
     Keys are whole numbers. A null key counts as larger than all others. Null texts are empty. The documents are read
     several times, so they must come from stored data; rows that change in between end the job with an error.
     """
-    rows = docs.select(F.col(key).cast("long").alias("key"), "text")
+    rows = text.in_small_batches(docs).select(F.col(key).cast("long").alias("key"), "text")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def list_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -133,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", form: Form
     usable = usable.groupBy("doc_id").agg(F.max(label).cast("double").alias("_label"))
     share = min(1.0, sample / max(usable.count(), 1))
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    known = (docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("doc_id", "text", "_label"))
+    known = (text.in_small_batches(docs).select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("doc_id", "text", "_label"))
 
     def run(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, keys, left = [], [], SAMPLE_CHARS
@@ -157,7 +157,7 @@ def held_out(key: str):
 
 def score(docs: DataFrame, weights: np.ndarray, form: Form = WHOLE_TEXT, to: str = "score") -> DataFrame:
     """The documents with the column ``to``, which replaces any of that name. Only the text enters the score."""
-    docs = docs.drop(to)
+    docs = text.in_small_batches(docs).drop(to)
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")

@@ -69,7 +69,7 @@ def measure(texts: pd.Series) -> pd.DataFrame:
 
 def measured(docs: DataFrame, key: str = "doc_id", host: str = "source") -> DataFrame:
     """Key, host and measures of every document."""
-    rows = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), "text")
+    rows = text.in_small_batches(docs).select(F.col(key).alias("key"), F.col(host).alias("host"), "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -13,7 +13,10 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
+#: Rows that a Python worker gets at once.
+BATCH_ROWS = 1000
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 2**64)
 _SPACE = np.zeros(256, bool)
@@ -91,6 +94,14 @@ def words(texts: list[bytes]) -> Words:
     return Words(raw, starts, edge[1::2], np.searchsorted(starts, bounds))
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Has the session hand rows to Python in batches of at most BATCH_ROWS, as whole texts are large rows."""
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, BATCH_ROWS)
+    return docs
+
+
 def chunks(frame: pd.DataFrame, column: str = "text", most: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """Cuts a batch into runs of whole rows with about ``most`` characters each, so that memory stays bounded."""
     if len(frame):

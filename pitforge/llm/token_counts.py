@@ -71,7 +71,7 @@ def section_tokens(docs: DataFrame, ranks: bytes, key: str = "doc_id", borders=l
     The counts of a document add up to the tokens of its whole text. An empty or null text has one empty section
     without tokens. ``borders`` cuts a text into fields or sections of another kind. Repeated rows each return.
     """
-    rows = docs.select(F.col(key).alias("key"), "text")
+    rows = text.in_small_batches(docs).select(F.col(key).alias("key"), "text")
     table = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
