@@ -26,8 +26,10 @@ from pitforge.session import stored
 TARGETS = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}
 #: Tokens of the domain with the largest share in the mix, by its tokens now. At 1 or more its documents all stay.
 GROWTH = 1.05
-STEPS = 60
-TOLERANCE = 1e-4
+STEPS = 30
+TOLERANCE = 1e-3
+#: Highest rate of a document.
+MOST = 4.0
 #: Pull of the rates towards 1.
 EVENNESS = 0.01
 
@@ -59,14 +61,15 @@ def rate(domains: list[str], steps: list[np.ndarray]) -> Column:
         return F.lit(1.0)
     values = F.array(*(F.array(*(F.lit(float(x)) for x in step)) for step in steps))
     pull = lambda step: sum((F.col(d) * step[k] for k, d in enumerate(domains)), F.lit(0.0))
-    return F.aggregate(values, F.lit(1.0), lambda r, step: F.greatest(
-        F.lit(0.0), r - (pull(step) + EVENNESS * (r - 1)) / (1 + EVENNESS)))
+    return F.aggregate(values, F.lit(1.0), lambda r, step: F.least(F.lit(MOST), F.greatest(
+        F.lit(0.0), r - (pull(step) + EVENNESS * (r - 1)) / (1 + EVENNESS))))
 
 
 def fit(rows: DataFrame, targets: Mapping[str, float] = TARGETS, most: int = STEPS) -> Column:
     """Fits the rates over rows with ``tokens`` and one probability column per domain.
 
-    The size of the mix follows from the domain with the largest share, which grows by GROWTH.
+    The size of the mix follows from the domain with the largest share, which grows by GROWTH. No other domain grows by
+    more, as a few documents would have to fill it: one that is too scarce for its target keeps what it has.
 
     A domain without any tokens is left out, as no rate could fill it. Without tokens at all every rate is 1.
     """
@@ -81,7 +84,7 @@ def fit(rows: DataFrame, targets: Mapping[str, float] = TARGETS, most: int = STE
         return F.lit(1.0)
     present = have > 0
     want = np.array([targets[d] for d in domains]) * present
-    want *= GROWTH * have[want.argmax()] / want.max()
+    want = np.minimum(want * GROWTH * have[want.argmax()] / want.max(), GROWTH * have)
     steps: list[np.ndarray] = []
     while len(steps) < most and np.abs(now - want).sum() > TOLERANCE * have.sum():
         steps.append(np.where(present, (now - want) / np.where(present, have, 1), 0.0))

@@ -102,7 +102,7 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def chunks(frame: pd.DataFrame, column: str = "text", most: int = 2_000_000) -> Iterator[pd.DataFrame]:
+def chunks(frame: pd.DataFrame, column: str = "text", most: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Cuts a batch into runs of whole rows with about ``most`` characters each, so that memory stays bounded."""
     if len(frame):
         sizes = frame[column].map(lambda x: len(x) if isinstance(x, str | bytes) else 0).to_numpy()
