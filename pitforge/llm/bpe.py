@@ -78,10 +78,13 @@ def encode(docs: DataFrame, tokenizer: bytes, key: str = "doc_id") -> DataFrame:
                 found = raw.split()
                 new = [w for w in found if w not in known]
                 for w, x in zip(new, own.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False), strict=True):
-                    known[w] = x.ids
-                sizes.append(packed(np.array([len(known[w]) for w in found])))
-                ids.append(packed(np.array([i for w in found for i in known[w]], np.int64)))
+                    known[w] = np.array(x.ids, "<u4").tobytes()
+                own_ids = [known[w] for w in found]
+                sizes.append(packed(np.fromiter(map(len, own_ids), np.int64, len(found)) // 4))
+                ids.append(packed(np.frombuffer(b"".join(own_ids), "<u4")))
             yield pd.DataFrame({"chunk": batch["chunk"], "bucket": batch["bucket"], "sizes": sizes, "ids": ids})
+        known.clear()
+        text.release_memory()
 
     def place_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk, part in text.named_chunks(batches, CHUNK):

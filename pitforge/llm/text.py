@@ -12,6 +12,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -102,12 +103,19 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the machine, which a worker would otherwise keep for its next task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def chunks(frame: pd.DataFrame, column: str = "text", most: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Cuts a batch into runs of whole rows with about ``most`` characters each, so that memory stays bounded."""
     if len(frame):
         sizes = frame[column].map(lambda x: len(x) if isinstance(x, str | bytes) else 0).to_numpy()
         for _, part in frame.groupby((np.cumsum(sizes) - sizes) // most, sort=False):
             yield part
+        release_memory()
 
 
 def named_chunks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[tuple[int, pd.DataFrame]]:
