@@ -211,16 +211,6 @@ def normalize_label(c) -> Column:
     return F.trim(F.regexp_replace(F.translate(c, "　", " "), r"\s+", " "))
 
 
-def statement_cells(cells: DataFrame) -> DataFrame:
-    """Cells keyed by statement (code, year, quarter, scope) with normalised labels and
-    parsed amounts."""
-    return cells.select(
-        "code", roc_period_year("period").alias("year"), roc_period_quarter("period").alias("quarter"),
-        F.trim("scope").alias("scope"), "row_no", normalize_label("label").alias("label"),
-        parse_accounting_amount("current").alias("current_value"),
-        parse_accounting_amount("prior").alias("prior_value"))
-
-
 def period_key(c) -> Column:
     """Period text without any spacing: a cheap join key for statements."""
     return F.regexp_replace(c, r"[\s　]", "")

@@ -94,9 +94,6 @@ def scatter_points(df: DataFrame, x: str, y: str, size: str) -> DataFrame:
     return pts.select(*ANCHOR, "x", "y", "size", weight.alias("weight"))
 
 
-GRAIN_FORMATS = {"year": "yyyy", "month": "yyyy-MM"}
-
-
 def period_rollup(df: DataFrame, value: str, date_col: str = "bid_start", grain: str = "month",
                   how: str = "mean") -> DataFrame:
     """Mean, sum or exact median of ``value`` per year, quarter or month; every period
