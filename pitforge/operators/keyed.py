@@ -59,26 +59,11 @@ def refresh_pending(stored: DataFrame, feed: DataFrame, today="2027-01-01") -> D
     return kept.unionByName(fresh.select(*kept.columns))
 
 
-# Largest key table broadcast to filter a fact table; beyond it the semi-join shuffles.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def restrict_to_keys(df: DataFrame, keys: DataFrame, on: list[str],
-                     broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def restrict_to_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``df`` whose ``on`` values occur in ``keys``, applied before any aggregation
-    of ``df`` so rows of other entities are never shuffled or deduplicated.
-
-    The distinct key table is checkpointed and counted; when it is within
-    ``broadcast_limit`` rows it is broadcast (a map-side filter, ``df`` is not shuffled),
-    otherwise the semi-join shuffles both sides.
-    """
-    from pitforge.session import shared_root
-
-    shared_root(df.sparkSession)
-    distinct = keys.select(*on).distinct().checkpoint(eager=True)
-    if distinct.count() <= broadcast_limit:
-        return df.join(F.broadcast(distinct), on=on, how="left_semi")
-    return df.join(distinct, on=on, how="left_semi")
+    of ``df`` so rows of other entities are never shuffled or deduplicated. Spark broadcasts
+    the keys while they are small."""
+    return df.join(keys.select(*on).distinct(), on=on, how="left_semi")
 
 
 def union_batches(frames: list[DataFrame]) -> DataFrame:

@@ -14,11 +14,12 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitforge import presets
 from pitforge.functions.numeric import half_even, is_infinite
+from pitforge.operators.keyed import union_batches
 from pitforge.operators.ordering import global_position
 from pitforge.operators.power import inverse_value, power_transform
 from pitforge.operators.preparation import finite
@@ -205,26 +206,36 @@ def _forward(c: str, p: tuple[float, float, float]) -> Column:
     return (psi(finite(c), lam) - F.lit(mean)) / F.lit(std if std and std > 0 else 1.0)
 
 
-def cv_trial(train: DataFrame, folds: DataFrame, features: list[str], label: str, target: str,
-             transform: LabelTransform, params: TreeParams, seed: int = 42) -> float:
+@dataclass
+class Fold:
+    """Training and validation rows of one time fold, with the training medians of its features."""
+    number: int
+    train: DataFrame
+    valid: DataFrame
+    medians: dict[str, float]
+
+
+def fold_rows(train: DataFrame, folds: DataFrame, features: list[str]) -> list[Fold]:
+    """Joins every fold once, for all trials of a search. ``folds`` holds ``fold, code, bid_start, role``."""
+    out = []
+    for number in sorted(r["fold"] for r in folds.select("fold").distinct().collect()):
+        rows = train.join(folds.filter(F.col("fold") == number).select(*ANCHOR, "role"), on=ANCHOR).persist()
+        fit_rows = rows.filter(F.col("role") == "train")
+        out.append(Fold(number, fit_rows, rows.filter(F.col("role") == "valid"), training_medians(fit_rows, features)))
+    return out
+
+
+def cv_trial(folds: list[Fold], features: list[str], label: str, target: str, transform: LabelTransform,
+             params: TreeParams, seed: int = 42) -> float:
     """Mean validation RMSE over the folds on the original label scale (9999 if any
     prediction is non-finite)."""
     parts = []
-    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-    for fold in fold_ids:
-        members = folds.filter(F.col("fold") == fold).select(*ANCHOR, "role")
-        rows = train.join(members, on=ANCHOR)
-        fit_rows = rows.filter(F.col("role") == "train")
-        medians = training_medians(fit_rows, features)
-        model = fit_gbt(fit_rows, features, target, params, medians, seed)
-        valid = rows.filter(F.col("role") == "valid")
-        scored = predict(model, valid, features, medians, "raw")
-        parts.append(scored.select(F.lit(fold).alias("fold"), F.col(label).alias("actual"),
+    for fold in folds:
+        model = fit_gbt(fold.train, features, target, params, fold.medians, seed)
+        scored = predict(model, fold.valid, features, fold.medians, "raw")
+        parts.append(scored.select(F.lit(fold.number).alias("fold"), F.col(label).alias("actual"),
                                    transform.inverse("raw").alias("pred")))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return float(cv_score(allp).collect()[0]["cv_rmse"])
+    return float(cv_score(union_batches(parts)).collect()[0]["cv_rmse"])
 
 
 @dataclass
@@ -249,18 +260,13 @@ class Bundle:
                 "preset": self.preset, "tree_params": self.tree_params, "cv_rmse": self.cv_rmse,
                 "rmse": self.rmse, "completed": self.completed}
 
-    def save(self, path: str) -> None:
-        """Model with MLlib persistence plus a one-row JSON metadata table, on any file system."""
-        self.model.write().overwrite().save(f"{path}/model")
-        spark = self.model.sparkSession if hasattr(self.model, "sparkSession") else None
-        from pyspark.sql import SparkSession
-
-        spark = spark or SparkSession.getActiveSession()
-        spark.createDataFrame([(json.dumps(self.meta()),)], "meta string").coalesce(1).write.mode(
-            "overwrite").text(f"{path}/meta")
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Model with MLlib persistence plus a one-row JSON metadata table, in a folder that must be new."""
+        self.model.write().save(f"{path}/model")
+        spark.createDataFrame([(json.dumps(self.meta()),)], "meta string").coalesce(1).write.text(f"{path}/meta")
 
     @staticmethod
-    def load(spark, path: str) -> "Bundle":
+    def load(spark: SparkSession, path: str) -> "Bundle":
         meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
         return Bundle(label=meta["label"], features=meta["features"], medians=meta["medians"],
                       feature_params={k: tuple(v) for k, v in meta["feature_params"].items()},
@@ -291,10 +297,11 @@ def tune(train: DataFrame, folds: DataFrame, features: list[str], label: str, ta
     presets_map = presets_map or presets.MODEL_PRESETS
     rng = random.Random(seed)
     history, best = [], None
+    sets = fold_rows(train, folds, features)
     for name, preset in presets_map.items():
         for t in range(trials):
             params = sample_params(preset, rng, tree_cap)
-            score = cv_trial(train, folds, features, label, target, transform, params, seed)
+            score = cv_trial(sets, features, label, target, transform, params, seed)
             history.append({"preset": name, "trial": t, "cv_rmse": score, **params.__dict__})
             if best is None or score < best[2]:
                 best = (name, params, score)

@@ -8,52 +8,84 @@ the fill.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitforge import presets
 from pitforge.operators import ordering, preparation
 from pitforge.operators.auctions import anchors as make_anchors
-from pitforge.plans import crawl
-from pitforge.session import shared_root
+from pitforge.plans import crawl, stages
 
 TODAY = crawl.TODAY
 ANCHOR = presets.KEY
 
 IDENTITY = ["code", "bid_start", "name", "listing_date", "status"]
 
-_materialized: dict[tuple, DataFrame] = {}
+#: Feature tables of an auction, each with the job that builds it from the landed tables.
+FEATURE_JOBS = {
+    "fin_stmts": crawl.financial_features,
+    "revenue_info": crawl.revenue_features,
+    "history_price_info": crawl.price_features,
+    "all_market_info": crawl.market_features,
+}
+LABEL_TABLE = "target_variable"
+
+
+def stage(spark: SparkSession, root: str, name: str, today=TODAY, folder: str | None = None) -> DataFrame:
+    """The stored table of the cleaned auctions (``bid_info``), of one feature job, or of the labels."""
+    folder = folder or stages.folder(spark, root, today)
+    if name == "bid_info":
+        return stages.table(spark, folder, name, lambda: crawl.bid_info(spark, root, today))
+
+    def build() -> DataFrame:
+        base = stage(spark, root, "bid_info", today, folder)
+        if name == LABEL_TABLE:
+            return crawl.listing_labels(spark, root, today, base)
+        return FEATURE_JOBS[name](spark, root, today, make_anchors(base, today))
+
+    return stages.table(spark, folder, name, build)
+
+
+def price_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Stores and returns the price features of every auction."""
+    return stage(spark, root, "history_price_info", today)
+
 
+def market_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Stores and returns the market features of every auction."""
+    return stage(spark, root, "all_market_info", today)
 
-def assembled(spark: SparkSession, root: str, today=TODAY, include_price: bool = True,
-              include_labels: bool = True) -> DataFrame:
-    """Left join of the cleaned auctions with the financial, revenue, price and market
-    feature tables and the label table (its copy of listing_date dropped)."""
-    shared_root(spark)
-    # Each stage table is checkpointed: the assembled plan stays small, every stage is
-    # computed once, and a lost executor never recomputes from the raw feeds.
-    base = crawl.bid_info(spark, root, today).checkpoint(eager=True)
-    a = make_anchors(base, today)
-    builders = [lambda: crawl.financial_features(spark, root, today, a),
-                lambda: crawl.revenue_features(spark, root, today, a)]
-    if include_price:
-        builders.append(lambda: crawl.price_features(spark, root, today, a))
-    builders.append(lambda: crawl.market_features(spark, root, today, a))
-    if include_labels:
-        builders.append(lambda: crawl.listing_labels(spark, root, today, base))
-    tables = materialize_concurrently(builders)
-    labels = tables.pop() if include_labels else None
-    return join_parts(base, tables, labels)
 
+def revenue_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Stores and returns the revenue features of every auction."""
+    return stage(spark, root, "revenue_info", today)
 
-def materialize_concurrently(builders, workers: int = 4) -> list[DataFrame]:
-    """Build and checkpoint independent stage tables from a few driver threads, so their
-    jobs share the cluster instead of queueing one after another."""
-    from concurrent.futures import ThreadPoolExecutor
 
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = [pool.submit(lambda b=b: b().checkpoint(eager=True)) for b in builders]
-        return [f.result() for f in futures]
+def financial_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Stores and returns the financial features of every auction."""
+    return stage(spark, root, "fin_stmts", today)
+
+
+def label_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Stores and returns the labels of every completed auction."""
+    return stage(spark, root, LABEL_TABLE, today)
+
+
+def assembled(spark: SparkSession, root: str, today=TODAY, folder: str | None = None,
+              parts: Iterable[str] = (*FEATURE_JOBS, LABEL_TABLE)) -> DataFrame:
+    """Left join of the cleaned auctions with the stage tables in ``parts``.
+
+    Tables that are not stored yet are built side by side from a few driver threads, so their jobs share the cluster.
+    """
+    folder = folder or stages.folder(spark, root, today)
+    base = stage(spark, root, "bid_info", today, folder)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = dict(zip(parts, pool.map(lambda name: stage(spark, root, name, today, folder), parts), strict=True))
+    labels = found.pop(LABEL_TABLE, None)
+    return join_parts(base, list(found.values()), labels)
 
 
 def join_parts(base: DataFrame, parts: list[DataFrame], labels: DataFrame | None = None) -> DataFrame:
@@ -82,69 +114,59 @@ def with_seq(df: DataFrame) -> DataFrame:
     return ordering.global_position(df, ["bid_start", "code"], "seq")
 
 
-def wide_features(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+def wide_features(spark: SparkSession, root: str, today=TODAY, folder: str | None = None) -> DataFrame:
     """all_features: identity, status, seq, the 56 model features and the 3 labels, one row
     per auction (completed rows lacking required values dropped)."""
-    return prepare_wide(assembled(spark, root, today))
-
-
-def wide_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    """:func:`wide_features` materialised once per session into the shared checkpoint
-    folder, so the stages that read it do not recompute the crawl plans."""
-    key = (id(spark), root, str(today))
-    if key not in _materialized:
-        shared_root(spark)
-        _materialized[key] = wide_features(spark, root, today).checkpoint(eager=True)
-    return _materialized[key]
+    return prepare_wide(assembled(spark, root, today, folder))
 
 
-_splits: dict[tuple, DataFrame] = {}
+def wide_table(spark: SparkSession, root: str, today=TODAY, folder: str | None = None) -> DataFrame:
+    """:func:`wide_features` as a stage table."""
+    folder = folder or stages.folder(spark, root, today)
+    return stages.table(spark, folder, "all_features", lambda: wide_features(spark, root, today, folder))
 
 
-def split_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    """The wide table with its ``split`` (train / test / predict), checkpointed once per session."""
-    key = (id(spark), root, str(today))
-    if key not in _splits:
-        _splits[key] = ordering.chronological_split(wide_table(spark, root, today)).checkpoint(eager=True)
-    return _splits[key]
+def split_table(spark: SparkSession, root: str, today=TODAY, folder: str | None = None) -> DataFrame:
+    """The wide table with its ``split`` (train / test / predict), as a stage table."""
+    folder = folder or stages.folder(spark, root, today)
+    return stages.table(spark, folder, "split",
+                        lambda: ordering.chronological_split(wide_table(spark, root, today, folder)))
 
 
-def training_rows(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    return split_table(spark, root, today).filter(F.col("split") == "train")
+def training_rows(spark: SparkSession, root: str, today=TODAY, folder: str | None = None) -> DataFrame:
+    return split_table(spark, root, today, folder).filter(F.col("split") == "train")
 
 
 # ---------------------------------------------------------------- single steps as queries
 
 def cap_outliers(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    df = assembled(spark, root, today, include_price=False, include_labels=False)
+    df = assembled(spark, root, today, parts=["fin_stmts", "revenue_info", "all_market_info"])
     return preparation.cap_outliers(df).select(*ANCHOR, *presets.CAPPED_FEATURES)
 
 
 def filled_market(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
     """Market features of every auction after capping, forward-filled along ``seq``."""
-    base = crawl.bid_info(spark, root, today)
-    market = crawl.market_features(spark, root, today, make_anchors(base, today))
-    df = with_seq(base.select(*ANCHOR).join(market, on=ANCHOR, how="left"))
+    df = with_seq(assembled(spark, root, today, parts=["all_market_info"]))
     df = preparation.cap_outliers(df)
     return ordering.bounded_ffill(df, presets.MARKET_FEATURES).select(*ANCHOR, "seq", *presets.MARKET_FEATURES)
 
 
 def missing_group_flags(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    df = assembled(spark, root, today, include_labels=False)
+    df = assembled(spark, root, today, parts=["fin_stmts", "revenue_info", "history_price_info"])
     return preparation.missing_flags(df).select(*ANCHOR, *presets.MISSING_GROUPS)
 
 
 def derived_features(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    df = with_seq(assembled(spark, root, today, include_labels=False))
+    df = with_seq(assembled(spark, root, today, parts=["fin_stmts", "history_price_info", "all_market_info"]))
     df = ordering.bounded_ffill(preparation.cap_outliers(df), presets.MARKET_FEATURES)
     df = preparation.derived_features(df)
     return df.select(*ANCHOR, "is_ky", "is_q4", "days_to_listing", *presets.DERIVED_FEATURES)
 
 
 def drop_incomplete_rows(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    base = crawl.bid_info(spark, root, today)
+    base = stage(spark, root, "bid_info", today)
     market = filled_market(spark, root, today).drop("seq")
-    labels = crawl.listing_labels(spark, root, today, base).select(*ANCHOR, *presets.LABELS)
+    labels = label_table(spark, root, today).select(*ANCHOR, *presets.LABELS)
     df = base.join(market, on=ANCHOR, how="left").join(labels, on=ANCHOR, how="left")
     return preparation.drop_incomplete(df).select(*ANCHOR, "status")
 

@@ -106,6 +106,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def content_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and time of change of a file or folder."""
+    fs, p = _fs(spark, path)
+    total = fs.getContentSummary(p)
+    return total.getLength(), total.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

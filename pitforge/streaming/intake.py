@@ -17,7 +17,7 @@ from pitforge.sources import sinks
 from pitforge.sources.tables import INPUT_SCHEMAS, table_path
 from pitforge.streaming.upsert import current_table, upsert_batch
 
-#: Files of one batch. Every batch writes the table anew, so a backlog is read in few large ones.
+#: Files of one batch. Every batch writes the partitions that it touches anew, so a backlog is read in few large ones.
 MAX_FILES = 1000
 BAR_MEASURES = ["shares", "amount", "high", "low", "avg_price", "trades"]
 
@@ -42,8 +42,8 @@ def auction_state(stream: DataFrame) -> DataFrame:
                       F.col("_best.fetched_at").alias("fetched_at"))
 
 
-def run_stream(state: DataFrame, key: list[str], table_root: str, checkpoint: str, finish=None) -> None:
-    """Process everything available (``availableNow``) and upsert each batch."""
+def run_stream(state: DataFrame, key: list[str], table_root: str, checkpoint: str, finish=None) -> DataFrame:
+    """Process everything available (``availableNow``), upsert each batch and return the current table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
         upsert_batch(out, batch_id, table_root, key)
@@ -51,6 +51,7 @@ def run_stream(state: DataFrame, key: list[str], table_root: str, checkpoint: st
     query = (state.writeStream.outputMode("update").foreachBatch(handle)
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    return current_table(state.sparkSession, table_root, (finish(state) if finish else state).schema)
 
 
 def _file_stream(spark: SparkSession, table: str, source: str, max_files: int) -> DataFrame:
@@ -67,17 +68,15 @@ def ingest_bar_stream(spark: SparkSession, source: str, table_root: str, checkpo
                       max_files: int = MAX_FILES) -> DataFrame:
     """Stream daily-bar files from ``source`` into the current bar table and return it."""
     stream = _file_stream(spark, "daily_bars", source, max_files)
-    run_stream(bar_state(stream), ["code", "date"], table_root, checkpoint)
-    return current_table(spark, table_root)
+    return run_stream(bar_state(stream), ["code", "date"], table_root, checkpoint)
 
 
 def ingest_auction_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                           today="2027-01-01", max_files: int = MAX_FILES) -> DataFrame:
     """Stream auction deliveries into the bid_info current table (status recomputed)."""
     stream = _file_stream(spark, "auctions", source, max_files)
-    run_stream(auction_state(stream), ["code", "bid_start"], table_root, checkpoint,
-               finish=lambda b: b.withColumn("status", auc.lifecycle_status(today)))
-    return current_table(spark, table_root)
+    return run_stream(auction_state(stream), ["code", "bid_start"], table_root, checkpoint,
+                      finish=lambda b: b.withColumn("status", auc.lifecycle_status(today)))
 
 
 def daily_bar_stream(spark: SparkSession, root: str) -> DataFrame:

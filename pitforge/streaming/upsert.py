@@ -1,46 +1,65 @@
-"""Idempotent per-batch upsert of a keyed table kept as numbered snapshots.
+"""Idempotent upsert of micro-batches into a keyed table that is cut into partitions.
 
-Batch ``b`` reads the newest committed snapshot numbered below ``b``, replaces the rows of
-the keys in the batch, and writes snapshot ``b`` (overwriting a half-written one). A
-replayed batch after a restart therefore rewrites the same snapshot from the same inputs.
+A partition holds one month and one hash bucket of the keys. Batch ``b`` writes a folder with the partitions that it
+touches: their rows so far, with those of its own keys replaced. The other partitions stay where an earlier batch wrote
+them. A batch that runs again after a stop reads the same earlier batches, so it writes the same rows.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitforge.sources import sinks
 
-
-def snapshot_path(table_root: str, batch_id: int) -> str:
-    return f"{table_root.rstrip('/')}/b{batch_id:012d}"
+PARTITION = "_partition"
+#: Partitions of one month.
+BUCKETS = 8
 
 
-def previous_snapshot(spark: SparkSession, table_root: str, batch_id: int) -> str | None:
+def partitions(spark: SparkSession, table_root: str, before: int = 1 << 62) -> dict[str, str]:
+    """Folder of each partition's current rows, by the finished batches numbered below ``before``."""
     fs, root = sinks._fs(spark, table_root)
     if not fs.exists(root):
-        return None
-    names = sorted((st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()), reverse=True)
-    for name in names:
-        if name.startswith("b") and int(name[1:]) < batch_id and sinks.path_exists(
-                spark, f"{table_root.rstrip('/')}/{name}/_SUCCESS"):
-            return f"{table_root.rstrip('/')}/{name}"
-    return None
+        return {}
+    found = {}
+    for batch in sorted(x.getPath().toString() for x in fs.listStatus(root) if x.isDirectory()):
+        number = int(batch.rsplit("/b", 1)[1].split("-")[0])
+        if number < before and sinks.path_exists(spark, f"{batch}/_SUCCESS"):
+            for part in fs.listStatus(sinks._fs(spark, batch)[1]):
+                if part.isDirectory():
+                    found[part.getPath().getName().split("=", 1)[1]] = part.getPath().toString()
+    return found
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table_root: str, key: list[str]) -> None:
+    """Replaces the rows of the batch's keys. ``key`` names a code and a date; null ones are keys like any other."""
     spark = batch.sparkSession
-    prev = previous_snapshot(spark, table_root, batch_id)
-    if prev is None:
-        current = batch
-    else:
-        old = spark.read.parquet(prev)
-        current = old.join(batch.select(*key), on=key, how="left_anti").unionByName(batch.select(*old.columns))
-    current.write.mode("overwrite").parquet(snapshot_path(table_root, batch_id))
-
-
-def current_table(spark: SparkSession, table_root: str) -> DataFrame:
-    path = previous_snapshot(spark, table_root, 1 << 62)
-    if path is None:
-        raise FileNotFoundError(f"no committed snapshot under {table_root}")
-    return spark.read.parquet(path)
+    code, day = key
+    place = F.concat_ws("-", F.date_format(day, "yyyy-MM"), F.pmod(F.xxhash64(code), F.lit(BUCKETS)))
+    fresh = batch.withColumn(PARTITION, place).persist()
+    touched = {r[0] for r in fresh.select(PARTITION).distinct().collect()}
+    stored = [path for name, path in partitions(spark, table_root, batch_id).items() if name in touched]
+    rows = fresh
+    if stored:
+        old = spark.read.schema(batch.schema).parquet(*stored).withColumn(PARTITION, place).alias("old")
+        same = reduce(lambda a, b: a & b, (F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in key))
+        rows = old.join(fresh.select(*key).alias("new"), same, "left_anti").unionByName(fresh)
+    path = f"{table_root.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    rows.repartition(PARTITION).write.partitionBy(PARTITION).parquet(path)
+    fresh.unpersist()
+
+
+def current_table(spark: SparkSession, table_root: str, schema: StructType | None = None) -> DataFrame:
+    """All current rows. A table without rows needs a schema."""
+    found = partitions(spark, table_root)
+    if found:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(*found.values())
+    if schema is None:
+        raise FileNotFoundError(f"no rows stored under {table_root}")
+    return spark.createDataFrame([], schema)

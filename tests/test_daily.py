@@ -1,24 +1,84 @@
-"""The daily run resumes from committed stages without losing or duplicating rows."""
+"""The daily run resumes from stored stages, keeps its tables and models in a store, and scores with champions."""
 
-from pitforge.plans import daily, process
+import pytest
+
+from pitforge import presets
+from pitforge.operators import models
+from pitforge.plans import daily, process, stages, train
 from pitforge.session import new_run_folder
 from pitforge.sources import sinks
 from tests.helpers import data_dir
 
+SMALL = train.Budget(importance_trees=2, repeats=1, trials=1, tree_cap=2, folds=2)
+LABEL = presets.LABELS[0]
+
+
+def rows(df):
+    return sorted(map(tuple, df.select(sorted(df.columns)).collect()), key=repr)
+
+
+@pytest.fixture(scope="module")
+def finished(spark):
+    """A run that was stopped after every stage in turn and resumed."""
+    root, run, store = data_dir("sf0.001"), new_run_folder(spark, "test_daily"), new_run_folder(spark, "test_store")
+    for number, name in enumerate(daily.STAGES):
+        daily.daily_run(spark, root, run_root=run, store=store, budget=SMALL, stop_after=name)
+        assert [s for s in daily.STAGES if sinks.latest_snapshot(spark, f"{run}/{s}")] == daily.STAGES[: number + 1]
+    return root, run, store
+
+
+def test_resumed_run_equals_a_direct_one(spark, finished):
+    root, run, store = finished
+    wide = stages.latest(spark, run, "all_features")
+    assert rows(wide) == rows(process.wide_features(spark, root))
+    again = daily.daily_run(spark, root, run_root=run, store=store, budget=SMALL)
+    pending = wide.filter(~wide.status.eqNullSafe(presets.ALL_COMPLETE))
+    assert again.count() == pending.count() == again.select(*presets.KEY).distinct().count()
+
+
+def test_store_is_unchanged_by_a_second_update(spark, finished):
+    _, run, store = finished
+    before = {name: rows(stages.latest(spark, store, name)) for name in daily.TABLES}
+    assert all(len(before[name]) == stages.latest(spark, run, name).count() for name in daily.TABLES)
+    daily.update_store(spark, run, store, daily.TODAY)
+    assert {name: rows(stages.latest(spark, store, name)) for name in daily.TABLES} == before
+
+
+def challenger(spark, root, trees, rmse):
+    """Stores a small trained model of one label, with a made-up holdout error, and returns the budget it stands for."""
+    folder, budget = stages.folder(spark, root, daily.TODAY), train.Budget(importance_trees=trees, tree_cap=int(1000 * rmse))
+    wide = process.wide_table(spark, root)
+    medians = models.training_medians(wide, ["floor_price"])
+    model = models.fit_gbt(wide, ["floor_price"], LABEL, models.TreeParams(maxIter=trees, minInstancesPerNode=1), medians)
+    path = f"{new_run_folder(spark, 'test_bundle')}/new"
+    models.Bundle(LABEL, ["floor_price"], medians, {}, None, model).save(spark, path)
+    found = spark.createDataFrame([(LABEL, path, rmse)], "label string, bundle string, rmse double")
+    stages.table(spark, folder, budget.name("challengers"), lambda: found)
+    return budget
+
+
+def test_only_promoted_models_score(spark):
+    root, store = data_dir("sf0.001"), new_run_folder(spark, "test_models")
+
+    def trained(trees, rmse, threshold=0):
+        budget = challenger(spark, root, trees, rmse)
+        result = train.model_training(spark, root, store, budget=budget, threshold=threshold)
+        (row,) = [r for r in result.collect() if r["label"] == LABEL]
+        return row["promoted"], row["new_rmse"], rows(train.pending_scores(spark, root, store))
+
+    promoted, rmse, first = trained(1, 1.0)
+    assert promoted and rmse == 1.0 and len(first) and rows(train.registry(spark, store))
+    assert trained(5, 0.999) == (False, 1.0, first)  # better, but not by the margin
+    assert trained(5, 0.1, threshold=10**6)[1:] == (1.0, first)  # retraining is not due
+    promoted, rmse, last = trained(5, 0.1)
+    assert promoted and rmse == 0.1 and last != first
+
 
-def test_resume_after_a_stop(spark):
-    root = data_dir("odd")
-    run = new_run_folder(spark, "test_daily")
-    daily.daily_run(spark, root, run_root=run, stop_after="revenue_info")
-    done = [s for s in daily.STAGES if sinks.path_exists(spark, f"{run}/{s}/_SUCCESS")]
-    assert done == ["bid_info", "history_price_info", "all_market_info", "revenue_info"]
-    daily.daily_run(spark, root, run_root=run, stop_after="all_features")
-    wide = spark.read.parquet(f"{run}/all_features")
-    direct = process.wide_features(spark, root)
-    assert wide.count() == direct.count() == wide.select("code", "bid_start").distinct().count()
-    cols = direct.columns
-    assert sorted(map(tuple, wide.select(*cols).collect())) == sorted(map(tuple, direct.collect()))
-    # A second resume changes nothing that was committed.
-    daily.daily_run(spark, root, run_root=run, stop_after="all_features")
-    assert sorted(map(tuple, spark.read.parquet(f"{run}/all_features").select(*cols).collect())) == \
-        sorted(map(tuple, direct.collect()))
+def test_new_rows_in_a_folder_are_seen(spark, scratch):
+    auctions = spark.read.parquet(data_dir("sf0.001") + "/auctions.parquet")
+    root = f"{scratch}/growing"
+    auctions.limit(1).write.parquet(f"{root}/auctions.parquet")
+    before = stages.folder(spark, root, daily.TODAY)
+    assert before == stages.folder(spark, root, daily.TODAY)
+    auctions.limit(1).write.mode("append").parquet(f"{root}/auctions.parquet")
+    assert stages.folder(spark, root, daily.TODAY) != before
