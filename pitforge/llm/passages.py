@@ -5,7 +5,8 @@ windows have equal marks wherever they stand, and neighbouring windows mostly sh
 many windows as a window has grams, all with one mark.
 
 1. Chunks of documents send their distinct marks to buckets, which tell them which marks occur elsewhere too.
-2. Pieces with such marks travel to a shard chosen by the mark. A piece that a chunk holds many times travels once.
+2. Pieces with such marks travel to a shard chosen by the mark, and so do pieces that repeat a window of their own, if
+   every repeat is to go. A piece that a chunk holds many times travels once.
 3. Each shard compares its pieces and returns the stretch of each that is to go.
 4. The chunks apply what they hear, and what they can tell alone about pieces that they hold more than once.
 
@@ -109,6 +110,18 @@ def pieces(found: Symbols, search: Search) -> Pieces:
     return Pieces(start, size, owner[start], text.mix(marks[start]), name)  # minima crowd near 0; buckets need them even
 
 
+def repeat_inside(found: Symbols, own: Pieces, search: Search) -> np.ndarray:
+    """Whether each piece holds the same window more than once."""
+    out = np.zeros(len(own.start), bool)
+    if len(out):
+        hashes, ends = text.window_hashes(found.values, search.width), own.start + own.windows
+        for apart in range(1, search.width - search.gram + 1):
+            at = np.flatnonzero(hashes[apart:] == hashes[:-apart])
+            piece = np.searchsorted(own.start, at, "right") - 1
+            out[piece[(piece >= 0) & (at + apart < ends[piece])]] = True
+    return out
+
+
 def bucket_starts(marks: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket's stretch of the sorted marks begins."""
     return np.searchsorted((marks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
@@ -183,7 +196,7 @@ def cut_shared(docs: DataFrame, search: Search, key: str, finish: Callable, sche
         for bucket, bits in zip(flags["bucket"], flags["flags"], strict=True):
             a, b = at[bucket], at[bucket + 1]
             seen[a:b] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a).astype(bool)
-        sent = np.flatnonzero(seen[which])
+        sent = np.flatnonzero(seen[which] | repeat_inside(found, own, search) if search.everywhere else seen[which])
         sent = sent[np.lexsort((keys[own.owner[sent]], own.name[sent]))]
         sent = sent[np.concatenate([[True], own.name[sent][1:] != own.name[sent][:-1]])] if len(sent) else sent
         sent = sent[np.argsort(own.mark[sent], kind="stable")]

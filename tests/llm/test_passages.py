@@ -69,6 +69,14 @@ def test_all_repeats_go_and_nothing_else(spark, monkeypatch, at_once):
     assert found == sorted(plain_words(rows))
 
 
+def test_repeats_within_one_short_text(spark):
+    texts = [" ".join([f"only{n}"] * n) for n in range(34, 64)]
+    texts += [" ".join(f"of{size}_{i % size}" for i in range(n)) for size in (2, 3, 7, 20, 27, 28, 40) for n in (36, 41, 56, 62, 90)]
+    rows = list(enumerate([*texts, "too short", "a plain end"]))
+    found = sorted((r["doc_id"], r["n_words"], r["n_removed"], r["kept"]) for r in word_dedup.remove_repeated(stored(spark, rows, "short")).collect())
+    assert found == sorted(plain_words(rows)) and found[6][2] == 40
+
+
 def test_null_keys_and_empty_table(spark):
     docs = stored(spark, [(None, "z" * 80), (3, "z" * 80), (None, None)], "nulls")
     found = {(r["doc_id"], r["n_bytes"]): r["n_removed"] for r in substring_dedup.remove_repeated(docs).collect()}
