@@ -3,8 +3,12 @@
 A document is its set of word shingles. Documents with equal sets form one class, and only classes are compared. Each
 class has a signature of minima; every tree of the forest sorts all signatures from another position on. Similar sets
 share long prefixes in some tree, so neighbours there are candidates. How deep they agree follows from how dense their
-region is: in a crowded region the neighbours are those with the longest common prefixes, and no region is ever paired
-out. Candidates are then confirmed on the full sets, best ones first; a pair that is connected already needs no check.
+region is: in a crowded region the neighbours are those with the longest common prefixes. Candidates are then confirmed
+on the full sets, best ones first; a pair that is connected already needs no check.
+
+Neighbours alone miss an original whose many copies resemble it but not each other. So each region, which is all sets
+that begin alike in a tree, is then searched in full as long as it holds sets that are not connected. Its sets are
+dealt to blocks of bounded size, and every two that are apart meet in one of them.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ HASHES = TREES * STEP
 LENGTH, DEPTH, AHEAD = 16, 4, 2
 #: Partners of each class that are checked first.
 FIRST = 2
+#: Sets of a region that one task compares with as many others.
+BLOCK = 1000
 _FACTORS = text.mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -104,6 +110,71 @@ def candidates(classes: DataFrame) -> DataFrame:
     return ordered.mapInPandas(neighbours, "a long, b long, depth long").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
 
 
+def regions(classes: DataFrame) -> DataFrame:
+    """region and set for each tree: sets in one region share the first DEPTH hashes there."""
+    start = lambda t: F.substring(F.concat("signature", "signature"), t * (2 * STEP) + 1, F.lit(2 * DEPTH))
+    each = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, start(t)))
+    return classes.select("set", F.explode(each).alias("region"))
+
+
+def links_between(component: np.ndarray, asks: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
+    """Pairs of components to join, so that no set that asks is left apart from a similar one.
+
+    The sets whose shingles are most common ask first, as an original connects all its copies at once.
+    """
+    size = np.array([len(x) for x in sets])
+    first = np.cumsum(size) - size
+    _, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = np.add.reduceat(times[number], first) / size
+    now, out, marked = component.copy(), [], np.zeros(len(times), bool)
+    for i in np.flatnonzero(asks)[np.argsort(-common[asks], kind="stable")]:
+        if (now == now[0]).all():
+            break
+        own = number[first[i] : first[i] + size[i]]
+        marked[own] = True
+        both = np.add.reduceat(marked[number], first, dtype=np.int64)
+        marked[own] = False
+        near = np.unique(now[(now != now[i]) & (100 * both >= similarity * (size + size[i] - both))])
+        out += [(now[i], x) for x in near]
+        now[np.isin(now, near)] = now[i]
+    return out
+
+
+def links_in_regions(members: DataFrame, reached: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) between the components of similar sets that share a region and are not connected yet.
+
+    In each region all sets outside its largest component ask, and each meets every other set in some block. Regions
+    with the same sets count once.
+    """
+    members = members.join(reached.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    found = members.groupBy("region", "component").agg(F.count("*").alias("n"), F.bit_xor("set").alias("all"))
+    found = (found.groupBy("region").agg(F.sum("n").alias("n"), F.bit_xor("all").alias("all"), F.max(F.struct("n", "component")).alias("main"))
+             .where("main.n < n").dropDuplicates(["n", "all"]))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("long")
+    found = found.select("region", F.col("main.component").alias("main"), blocks(F.col("n")).alias("held"), blocks(F.col("n") - F.col("main.n")).alias("asking"))
+    rows = members.join(found, "region").withColumn("asks", F.col("component") != F.col("main"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("set", F.lit(n)), F.col(n))
+    dealt = (rows.select("region", every("asking").alias("i"), own("held").alias("j"), "set", "component", F.lit(False).alias("asks"))
+             .union(rows.where("asks").select("region", own("asking").alias("i"), every("held").alias("j"), "set", "component", "asks")))
+    dealt = dealt.groupBy("region", "i", "j", "set", "component").agg(F.max("asks").alias("asks"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        held = [np.frombuffer(x, np.uint64) for x in block["hashes"]]
+        links = links_between(block["component"].to_numpy(), block["asks"].to_numpy(bool), held, similarity)
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    return dealt.join(sets, "set").groupBy("region", "i", "j").applyInPandas(compare, "a long, b long")
+
+
+def connected(reached: DataFrame, links: DataFrame) -> DataFrame:
+    """node and component after links (a, b) between components; a node without any yet is its own."""
+    joined = components(links)
+    alone = joined.select("node", F.col("node").alias("component")).union(reached)
+    return (alone.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+            .groupBy("node").agg(F.min(F.coalesce("whole", "component")).alias("component")))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Pairs whose full sets are similar enough."""
 
@@ -148,7 +219,9 @@ def group(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY, key
     classes = (rows.where("set is not null and key is not null").groupBy("set")
                .agg(F.min("key").alias("key"), F.first("signature").alias("signature")))
     pairs = stored(candidates(classes))
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    members = regions(classes)
+    members = stored(members.join(members.groupBy("region").count().where("count > 1"), "region", "left_semi"))
+    wanted = members.select("set").distinct()
     sets = stored(full_sets(docs.select(F.col(key).alias("key"), "text"), classes.join(wanted, "set").select("key", "set"), width))
 
     best = Window.partitionBy("node").orderBy(F.desc("depth"), "a", "b")
@@ -158,10 +231,8 @@ def group(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY, key
     side = lambda x: reached.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}"))
     apart = (pairs.join(leading, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
              .select("a", "b", F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b")).where("in_a <> in_b"))
-    joined = components(confirmed(apart, sets, similarity).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
-    alone = joined.select("node", F.col("node").alias("component")).union(reached)
-    reached = (alone.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
-               .groupBy("node").agg(F.min(F.coalesce("whole", "component")).alias("component")))
+    reached = stored(connected(reached, confirmed(apart, sets, similarity).select(F.col("in_a").alias("a"), F.col("in_b").alias("b"))))
+    reached = connected(reached, links_in_regions(members, reached, sets, similarity))
 
     joined = classes.select("set", "key").join(reached.withColumnRenamed("node", "set"), "set")
     smallest = joined.groupBy("component").agg(F.min("key").alias("component_id"))

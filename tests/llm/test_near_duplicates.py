@@ -48,6 +48,21 @@ def test_groups_match_all_pairs(spark, width):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+@pytest.mark.parametrize("block", [N.BLOCK, 150])
+def test_independent_copies_join_their_original(spark, monkeypatch, block):
+    monkeypatch.setattr(N, "BLOCK", block)
+    order = np.random.default_rng(9)
+    base = [f"w{i}" for i in range(400)]
+    texts = [" ".join(base)]
+    for c in range(1000):
+        copy = list(base)
+        for at in order.choice(50, 11, replace=False) * 8 + 3:
+            copy[at] = f"new{c}_{at}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "doc_id long, text string")
+    assert {r["component_id"] for r in N.group(docs, 4).collect()} == {0}
+
+
 def test_deduplicated_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, "same words here again and again", "x"), (1, "same words here again and again", "x"),
                                   (5, "same words here again and again", "y"), (None, "no key", None), (7, None, "z")],
