@@ -10,9 +10,9 @@ from pitforge.llm.suffix_array import suffix_array
 class Index:
     """Counts how often patterns stand in a text, many patterns at a time."""
 
-    def __init__(self, t: np.ndarray):
-        """The last symbol must be 0 and stand nowhere else."""
-        row = t[suffix_array(t) - 1]
+    def __init__(self, t: np.ndarray, order: np.ndarray | None = None):
+        """The last symbol must be 0 and stand nowhere else. ``order`` is the suffix array, if it is known."""
+        row = t[(suffix_array(t) if order is None else order) - 1]
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(t))])
         self.levels = []
         for bit in range(int(t.max()).bit_length() - 1, -1, -1):
