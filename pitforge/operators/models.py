@@ -1,27 +1,26 @@
-"""Model stage: retrain gate, boosted-tree fits, time-fold CV, permutation importance,
-parameter search, holdout, champion promotion and scoring.
+"""Model stage: retrain gate, permutation importance, parameter search, holdout, promotion and scoring.
 
-Models are MLlib ``GBTRegressor`` fits (squared error) on a vector built JVM-side from the
-feature columns, with missing values imputed by training medians. Every fit and score is
-distributed; only parameters and metrics reach the driver.
+Models are forests grown by :mod:`pitforge.operators.boosting`. All labels, folds and trials of one step grow together.
 """
 
 from __future__ import annotations
 
 import json
 import random
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitforge import presets
 from pitforge.functions.numeric import half_even, is_infinite
-from pitforge.operators.keyed import union_batches
-from pitforge.operators.ordering import global_position
-from pitforge.operators.power import inverse_value, power_transform
+from pitforge.functions.yeojohnson import psi
+from pitforge.operators import boosting, ordering
+from pitforge.operators.boosting import ALL_ROWS, Forest, Job, TreeParams
+from pitforge.operators.power import inverse_value
 from pitforge.operators.preparation import finite
 
 ANCHOR = presets.KEY
@@ -38,68 +37,20 @@ def retrain_due(bid_info: DataFrame, last_count: int | None, threshold: int = pr
                        ((F.col("completed") - F.lit(last)) >= threshold).alias("due"))
 
 
-# ---------------------------------------------------------------- features and fits
-
-def training_medians(train: DataFrame, features: list[str]) -> dict[str, float]:
-    """Exact training medians per feature (one aggregate row); 0 for an all-NULL feature."""
-    if not features:
-        return {}
-    row = train.agg(*[F.median(finite(c)).alias(c) for c in features]).collect()[0]
-    return {c: (float(row[c]) if row[c] is not None else 0.0) for c in features}
-
-
-def feature_vector(features: list[str], medians: dict[str, float]) -> Column:
-    """Dense vector of the features, NULL and infinite values replaced by the median."""
-    return array_to_vector(F.array(*[F.coalesce(finite(c), F.lit(medians.get(c, 0.0))) for c in features]))
-
-
-@dataclass
-class TreeParams:
-    """Boosted-tree hyper-parameters (MLlib names)."""
-    maxIter: int = 100
-    maxDepth: int = 3
-    stepSize: float = 0.05
-    subsamplingRate: float = 1.0
-    featureSubset: float = 1.0
-    minInstancesPerNode: int = 20
-    minInfoGain: float = 0.0
-
-    def estimator(self, label: str, seed: int = 42) -> GBTRegressor:
-        subset = "all" if self.featureSubset >= 1.0 else str(self.featureSubset)
-        return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
-                            lossType="squared", maxIter=int(self.maxIter), maxDepth=int(self.maxDepth),
-                            stepSize=float(self.stepSize), subsamplingRate=float(self.subsamplingRate),
-                            featureSubsetStrategy=subset, minInstancesPerNode=int(self.minInstancesPerNode),
-                            minInfoGain=float(self.minInfoGain), seed=seed)
-
-
-def fit_gbt(train: DataFrame, features: list[str], label: str, params: TreeParams,
-            medians: dict[str, float], seed: int = 42) -> GBTRegressionModel:
-    """Fit on rows with a non-NULL finite label."""
-    rows = train.filter(finite(label).isNotNull()).select(
-        feature_vector(features, medians).alias("features"), finite(label).alias(label))
-    return params.estimator(label, seed).fit(rows)
-
-
-def predict(model: GBTRegressionModel, df: DataFrame, features: list[str], medians: dict[str, float],
-            out: str = "prediction") -> DataFrame:
-    with_vec = df.withColumn("features", feature_vector(features, medians))
-    return model.setPredictionCol(out).transform(with_vec).drop("features")
-
-
 # ---------------------------------------------------------------- scoring metrics
 
-def fold_rmse(preds: DataFrame, actual: str = "actual", pred: str = "pred", fold: str = "fold") -> DataFrame:
-    """Per fold: RMSE over rows with a non-NULL actual, and whether any prediction is
+def fold_rmse(preds: DataFrame, actual: str = "actual", pred: str = "pred", by: tuple[str, ...] = ("fold",)) -> DataFrame:
+    """Per fold (and whatever else ``by`` names): RMSE over rows with a non-NULL actual, and whether any prediction is
     NULL, NaN or infinite."""
     bad = F.col(pred).isNull() | F.isnan(F.col(pred)) | is_infinite(F.col(pred))
     err = F.when(F.col(actual).isNotNull() & ~bad, F.pow(F.col(pred) - F.col(actual), 2))
-    return preds.groupBy(fold).agg(F.sqrt(F.avg(err)).alias("rmse"), F.max(bad.cast("int")).alias("bad"))
+    return preds.groupBy(*by).agg(F.sqrt(F.avg(err)).alias("rmse"), F.max(bad.cast("int")).alias("bad"))
 
 
-def cv_score(preds: DataFrame, actual: str = "actual", pred: str = "pred", failed: float = 9999.0) -> DataFrame:
-    """Mean of the fold RMSEs; ``failed`` when any prediction is non-finite. One row."""
-    per = fold_rmse(preds, actual, pred)
+def cv_score(preds: DataFrame, actual: str = "actual", pred: str = "pred", failed: float = 9999.0,
+             by: tuple[str, ...] = ()) -> DataFrame:
+    """Mean of the fold RMSEs; ``failed`` when any prediction is non-finite. One row, or one for each value of ``by``."""
+    per = fold_rmse(preds, actual, pred, (*by, "fold")).groupBy(*by)
     return per.agg(F.when(F.max("bad") == 1, F.lit(failed)).otherwise(F.avg("rmse")).alias("cv_rmse"))
 
 
@@ -112,58 +63,71 @@ def rmse(preds: DataFrame, actual: str = "actual", pred: str = "pred") -> DataFr
 
 # ---------------------------------------------------------------- permutation importance
 
-def permutation_importance(train: DataFrame, features: list[str], label: str, folds: DataFrame,
-                           params: TreeParams | None = None, repeats: int = presets.IMPORTANCE_REPEATS,
-                           seed: int = 42) -> DataFrame:
-    """``(feature, importance)``: rise in validation MAE when one feature is shuffled,
-    averaged over ``repeats`` and over the time folds.
-
-    ``folds`` holds ``fold, code, bid_start, role``. Per fold, validation rows get a seeded
-    hash rank per repeat; joining that rank to the row position gives each row a donor row
-    (a permutation). Every (row, repeat, feature) variant swaps in the donor's value and
-    all variants are scored in one ``transform`` and one grouped aggregate.
+def shuffled(position: np.ndarray, size: int, key: int) -> np.ndarray:
+    """Where each of the positions 0 to ``size`` goes in a permutation drawn by ``key``; nothing has to be sorted."""
+    half = max(1, (int(size - 1).bit_length() + 1) // 2)
+    mask = np.uint64((1 << half) - 1)
+    out, open_ = position.astype(np.uint64), np.arange(len(position))
+    while len(open_):
+        left, right = out[open_] >> np.uint64(half), out[open_] & mask
+        for turn in range(4):  # each turn can be undone, so different positions stay different
+            z = (right + np.uint64((key * 4 + turn + 1) * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+            left, right = right, left ^ ((z ^ (z >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) >> np.uint64(40)) & mask
+        out[open_] = left << np.uint64(half) | right
+        open_ = open_[out[open_] >= size]  # those that left the range go on until they are back
+    return out.astype(np.int64)
+
+
+def permutation_importance(train: DataFrame, features: list[str], targets: list[str], folds: int = presets.CV_FOLDS,
+                           params: TreeParams | None = None, repeats: int = presets.IMPORTANCE_REPEATS) -> DataFrame:
+    """``target, feature, importance``: by how much the mean absolute error on validation rows rises when one feature is
+    shuffled among them, over all ``repeats`` and averaged over the time folds.
+
+    Each repeat gives a validation row a donor, another row of its fold. Only trees that use a feature are scored again
+    with the donor's value.
     """
-    params = params or TreeParams(**presets.IMPORTANCE_MODEL)
-    per_fold = []
-    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-    n_feat = len(features)
-    for fold in fold_ids:
-        members = folds.filter(F.col("fold") == fold).select(*ANCHOR, "role")
-        rows = train.join(members, on=ANCHOR)
-        fit_rows = rows.filter(F.col("role") == "train")
-        valid = rows.filter((F.col("role") == "valid") & finite(label).isNotNull())
-        medians = training_medians(fit_rows, features)
-        model = fit_gbt(fit_rows, features, label, params, medians, seed)
-        arr = F.array(*[F.coalesce(finite(c), F.lit(medians[c])) for c in features])
-        base = valid.select(*ANCHOR, "seq", arr.alias("v"), finite(label).alias("y"))
-        base = global_position(base, ["seq"], "p").persist()
-        reps = base.select("p", "v", "y", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("r"))
-        hashed = reps.withColumn("h", F.xxhash64("p", "r", F.lit(seed)))
-        ranked = global_position(hashed, ["r", "h"], "g", total="m_all")
-        m = F.col("m_all") / repeats
-        ranked = ranked.withColumn("donor_p", (F.col("g") - F.col("r") * m).cast("long"))
-        donors = base.select(F.col("p").alias("donor_p"), F.col("v").alias("dv"))
-        paired = ranked.join(donors, on="donor_p")
-        variants = paired.select("p", "r", "y", "v", "dv",
-                                 F.explode(F.sequence(F.lit(0), F.lit(n_feat - 1))).alias("f"))
-        swapped = variants.select(
-            "r", "y", "f",
-            array_to_vector(F.transform("v", lambda x, i: F.when(i == F.col("f"), F.element_at("dv", F.col("f") + 1))
-                                        .otherwise(x))).alias("features"))
-        scored = model.setPredictionCol("pred").transform(swapped)
-        perm = scored.groupBy("f", "r").agg(F.avg(F.abs(F.col("pred") - F.col("y"))).alias("mae"))
-        base_scored = model.setPredictionCol("pred").transform(base.select("y", array_to_vector("v").alias("features")))
-        base_mae = base_scored.agg(F.avg(F.abs(F.col("pred") - F.col("y"))).alias("base")).collect()[0]["base"]
-        imp = (perm.groupBy("f").agg(F.avg("mae").alias("mae"))
-                   .select("f", (F.col("mae") - F.lit(base_mae)).alias("importance"), F.lit(fold).alias("fold")))
-        per_fold.append(imp.collect())
-        base.unpersist()
-    spark = train.sparkSession
-    flat = [(features[r["f"]], r["fold"], float(r["importance"])) for rows in per_fold for r in rows
-            if r["importance"] is not None]
-    df = spark.createDataFrame(flat, "feature string, fold int, importance double") if flat else \
-        spark.createDataFrame([], "feature string, fold int, importance double")
-    return df.groupBy("feature").agg(F.avg("importance").alias("importance"))
+    rows = ordering.fold_bits(train, folds)
+    data = boosting.binned(rows, features, targets, train="trains", valid="validates")
+    jobs = [Job(t, k, tuple(range(len(features))), params or TreeParams(**presets.IMPORTANCE_MODEL))
+            for t in range(len(targets)) for k in range(folds)]
+    grown = boosting.forests(boosting.grow(data, jobs), features, data.edges)
+    models = {(jobs[m].target, jobs[m].fold): forest for m, forest in grown.items()}
+    valid = rows.where("validates > 0").select(F.log2("validates").cast("int").alias("fold"), "position", F.array(*[finite(c) for c in features]).alias("x"),
+                                               F.array(*[finite(c) for c in targets]).alias("y"))
+    ranges = {r["fold"]: (r["first"], r["n"]) for r in valid.groupBy("fold").agg(F.min("position").alias("first"), F.count("*").alias("n")).collect()}
+
+    def with_donors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for fold, part in batch.groupby("fold"):
+                first, n = ranges[fold]
+                for r in range(repeats):
+                    yield part.assign(donor=first + shuffled(part["position"].to_numpy() - first, n, r))
+
+    def rises(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for fold, part in batch.groupby("fold"):
+                x, donor, y = (np.stack(part[n]).astype(float) for n in ("x", "donor_x", "y"))
+                out = []
+                for t in range(len(targets)):
+                    known = np.isfinite(y[:, t])
+                    if (t, fold) not in models or not known.any():
+                        continue
+                    forest, own = models[t, fold], x[known]
+                    error = forest.base + forest.sums(own) - y[known, t]
+                    for f in range(len(features)):
+                        using = forest.uses(f)
+                        swapped = own.copy()
+                        swapped[:, f] = donor[known, f]
+                        change = forest.sums(swapped, using) - forest.sums(own, using) if using.any() else 0.0
+                        out.append((t, features[f], fold, float((np.abs(error + change) - np.abs(error)).sum()), int(known.sum())))
+                yield pd.DataFrame(out, columns=["number", "feature", "fold", "rise", "n"])
+
+    paired = valid.mapInPandas(with_donors, "fold int, position long, x array<double>, y array<double>, donor long").join(
+        valid.select(F.col("position").alias("donor"), F.col("x").alias("donor_x")), "donor")
+    by_fold = (paired.mapInPandas(rises, "number int, feature string, fold int, rise double, n long")
+               .groupBy("number", "feature", "fold").agg((F.sum("rise") / F.sum("n")).alias("rise")))
+    return by_fold.groupBy("number", "feature").agg(F.avg("rise").alias("importance")).select(
+        F.element_at(F.array(*[F.lit(t) for t in targets]), F.col("number") + 1).alias("target"), "feature", "importance")
 
 
 # ---------------------------------------------------------------- search and refit
@@ -172,15 +136,10 @@ def sample_params(preset: dict, rng: random.Random, tree_cap: int | None = None)
     """One random draw from a preset's ranges (integers for integer ranges)."""
     def draw(v):
         if isinstance(v, tuple):
-            lo, hi = v
-            if isinstance(lo, int) and isinstance(hi, int):
-                return rng.randint(lo, hi)
-            return rng.uniform(lo, hi)
+            return (rng.randint if isinstance(v[0], int) else rng.uniform)(*v)
         return v
-    trees = int(preset["maxIter"]) if tree_cap is None else min(int(preset["maxIter"]), tree_cap)
-    return TreeParams(maxIter=trees, maxDepth=draw(preset["maxDepth"]), stepSize=draw(preset["stepSize"]),
-                      subsamplingRate=draw(preset["subsamplingRate"]), featureSubset=draw(preset["featureSubset"]),
-                      minInstancesPerNode=draw(preset["minInstancesPerNode"]), minInfoGain=draw(preset["minInfoGain"]))
+    params = TreeParams(**{name: draw(v) for name, v in preset.items()})
+    return params if tree_cap is None else TreeParams(**{**asdict(params), "trees": min(params.trees, tree_cap)})
 
 
 @dataclass
@@ -189,9 +148,7 @@ class LabelTransform:
     params: tuple[float, float, float] | None = None
 
     def forward(self, c: str) -> Column:
-        if self.params is None:
-            return finite(c)
-        return _forward(c, self.params)
+        return finite(c) if self.params is None else transformed(c, self.params)
 
     def inverse(self, c) -> Column:
         if self.params is None:
@@ -199,113 +156,99 @@ class LabelTransform:
         return inverse_value(c, *self.params)
 
 
-def _forward(c: str, p: tuple[float, float, float]) -> Column:
-    from pitforge.functions.yeojohnson import psi
-
-    lam, mean, std = p
+def transformed(c: str, params: tuple[float, float, float]) -> Column:
+    lam, mean, std = params
     return (psi(finite(c), lam) - F.lit(mean)) / F.lit(std if std and std > 0 else 1.0)
 
 
 @dataclass
-class Fold:
-    """Training and validation rows of one time fold, with the training medians of its features."""
-    number: int
-    train: DataFrame
-    valid: DataFrame
-    medians: dict[str, float]
-
-
-def fold_rows(train: DataFrame, folds: DataFrame, features: list[str]) -> list[Fold]:
-    """Joins every fold once, for all trials of a search. ``folds`` holds ``fold, code, bid_start, role``."""
-    out = []
-    for number in sorted(r["fold"] for r in folds.select("fold").distinct().collect()):
-        rows = train.join(folds.filter(F.col("fold") == number).select(*ANCHOR, "role"), on=ANCHOR).persist()
-        fit_rows = rows.filter(F.col("role") == "train")
-        out.append(Fold(number, fit_rows, rows.filter(F.col("role") == "valid"), training_medians(fit_rows, features)))
-    return out
-
-
-def cv_trial(folds: list[Fold], features: list[str], label: str, target: str, transform: LabelTransform,
-             params: TreeParams, seed: int = 42) -> float:
-    """Mean validation RMSE over the folds on the original label scale (9999 if any
-    prediction is non-finite)."""
-    parts = []
-    for fold in folds:
-        model = fit_gbt(fold.train, features, target, params, fold.medians, seed)
-        scored = predict(model, fold.valid, features, fold.medians, "raw")
-        parts.append(scored.select(F.lit(fold.number).alias("fold"), F.col(label).alias("actual"),
-                                   transform.inverse("raw").alias("pred")))
-    return float(cv_score(union_batches(parts)).collect()[0]["cv_rmse"])
+class Target:
+    """What a label's model learns: the label, its transform, the column that holds it transformed, and the features."""
+    label: str
+    transform: LabelTransform
+    column: str
+    features: list[str]
+
+
+def search_trials(train: DataFrame, targets: list[Target], trials: int, folds: int = presets.CV_FOLDS, tree_cap: int | None = None,
+                  seed: int = 42, presets_map: dict | None = None) -> DataFrame:
+    """``label, preset, trial, cv_rmse`` and the parameters of every trial.
+
+    ``trials`` settings are drawn from every preset for each label. All of them grow together, once per time fold, and are
+    scored on the fold's validation rows on the label's original scale (9999 if any prediction is not finite).
+    """
+    columns = sorted({c for t in targets for c in t.features})
+    rows = ordering.fold_bits(train, folds)
+    data = boosting.binned(rows, columns, [t.column for t in targets], train="trains", valid="validates")
+    jobs, about = [], []
+    for number, target in enumerate(targets):
+        rng = random.Random(seed)
+        for name, preset in (presets_map or presets.MODEL_PRESETS).items():
+            for trial in range(trials):
+                params = sample_params(preset, rng, tree_cap)
+                for fold in range(folds):
+                    about.append((len(jobs), target.label, name, trial, fold, *asdict(params).values()))
+                    jobs.append(Job(number, fold, tuple(columns.index(c) for c in target.features), params))
+    spark = train.sparkSession
+    facts = spark.createDataFrame(about, "model int, label string, preset string, trial int, fold int, trees int, depth int, step double, "
+                                         "row_sample double, column_sample double, min_rows int, min_gain double")
+    actual = rows.where("validates > 0").select(F.col("seq").alias("id"), *[F.col(t.label).cast("double").alias(f"_{i}") for i, t in enumerate(targets)])
+    scored = boosting.grow(data, jobs, held_out=True).join(F.broadcast(facts), "model").join(actual, "id")
+
+    def by_label(value) -> Column:
+        return F.coalesce(*[F.when(F.col("label") == t.label, value(i, t)) for i, t in enumerate(targets)])
+
+    scored = scored.withColumns({"actual": by_label(lambda i, t: F.col(f"_{i}")), "pred": by_label(lambda i, t: t.transform.inverse("raw"))})
+    own = [c for c in facts.columns if c not in ("model", "fold")]
+    return cv_score(scored, by=tuple(own)).select("label", "preset", "trial", "cv_rmse", *own[3:])
+
+
+def fit(train: DataFrame, targets: list[Target], params: list[TreeParams]) -> list[Forest | None]:
+    """One model for each target, grown on all rows that have it; None without any such row."""
+    columns = sorted({c for t in targets for c in t.features})
+    data = boosting.binned(train, columns, [t.column for t in targets])
+    jobs = [Job(n, ALL_ROWS, tuple(columns.index(c) for c in t.features), p) for n, (t, p) in enumerate(zip(targets, params, strict=True))]
+    grown = boosting.forests(boosting.grow(data, jobs), columns, data.edges)
+    return [grown[n].using(t.features) if n in grown else None for n, t in enumerate(targets)]
 
 
 @dataclass
 class Bundle:
-    """What scoring needs: features, medians, transforms, model and provenance."""
+    """What scoring needs: the forest, the transforms of its features and label, and where the model comes from."""
     label: str
-    features: list[str]
-    medians: dict[str, float]
+    forest: Forest
     feature_params: dict[str, tuple[float, float, float]]
     label_params: tuple[float, float, float] | None
-    model: GBTRegressionModel
     preset: str = ""
     tree_params: dict = field(default_factory=dict)
     cv_rmse: float | None = None
     rmse: float | None = None
-    completed: int | None = None
-
-    def meta(self) -> dict:
-        return {"label": self.label, "features": self.features, "medians": self.medians,
-                "feature_params": {k: list(v) for k, v in self.feature_params.items()},
-                "label_params": list(self.label_params) if self.label_params else None,
-                "preset": self.preset, "tree_params": self.tree_params, "cv_rmse": self.cv_rmse,
-                "rmse": self.rmse, "completed": self.completed}
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Model with MLlib persistence plus a one-row JSON metadata table, in a folder that must be new."""
-        self.model.write().save(f"{path}/model")
-        spark.createDataFrame([(json.dumps(self.meta()),)], "meta string").coalesce(1).write.text(f"{path}/meta")
+        """One row per tree and a line of JSON for the rest, in a folder that must be new."""
+        trees = [(n, f.tolist(), c.tolist(), v.tolist()) for n, (f, c, v) in enumerate(zip(self.forest.feature, self.forest.cut, self.forest.value, strict=True))]
+        spark.createDataFrame(trees, "tree int, feature array<int>, cut array<double>, value array<double>").coalesce(1).write.parquet(f"{path}/trees")
+        meta = {**{k: v for k, v in self.__dict__.items() if k != "forest"}, "features": self.forest.features, "base": self.forest.base}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
 
     @staticmethod
-    def load(spark: SparkSession, path: str) -> "Bundle":
+    def load(spark: SparkSession, path: str) -> Bundle:
         meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
-        return Bundle(label=meta["label"], features=meta["features"], medians=meta["medians"],
-                      feature_params={k: tuple(v) for k, v in meta["feature_params"].items()},
-                      label_params=tuple(meta["label_params"]) if meta["label_params"] else None,
-                      model=GBTRegressionModel.load(f"{path}/model"), preset=meta.get("preset", ""),
-                      tree_params=meta.get("tree_params", {}), cv_rmse=meta.get("cv_rmse"), rmse=meta.get("rmse"),
-                      completed=meta.get("completed"))
-
-    def score(self, df: DataFrame, out: str, digits: int | None = 4) -> DataFrame:
-        """Add column ``out``: the prediction from transformed copies of the bundle's
-        features, mapped back by the inverse label transform and rounded. The input columns
-        are left as they were, so several bundles can score one frame in turn."""
-        tmp = {c: f"__{out}__{c}" for c in self.features}
-        prepared = df.withColumns({t: F.col(c) for c, t in tmp.items()})
-        prepared = power_transform(prepared, {tmp[c]: p for c, p in self.feature_params.items() if c in tmp})
-        medians = {tmp[c]: v for c, v in self.medians.items() if c in tmp}
-        scored = predict(self.model, prepared, [tmp[c] for c in self.features], medians, out + "__raw")
-        value = LabelTransform(self.label_params).inverse(out + "__raw")
-        if digits is not None:
-            value = half_even(value, digits)
-        return scored.withColumn(out, value).drop(out + "__raw", *tmp.values())
-
-
-def tune(train: DataFrame, folds: DataFrame, features: list[str], label: str, target: str,
-         transform: LabelTransform, trials: int, tree_cap: int | None = None, seed: int = 42,
-         presets_map: dict | None = None) -> tuple[str, TreeParams, float, list[dict]]:
-    """Seeded random search per preset; the lowest CV score across presets wins."""
-    presets_map = presets_map or presets.MODEL_PRESETS
-    rng = random.Random(seed)
-    history, best = [], None
-    sets = fold_rows(train, folds, features)
-    for name, preset in presets_map.items():
-        for t in range(trials):
-            params = sample_params(preset, rng, tree_cap)
-            score = cv_trial(sets, features, label, target, transform, params, seed)
-            history.append({"preset": name, "trial": t, "cv_rmse": score, **params.__dict__})
-            if best is None or score < best[2]:
-                best = (name, params, score)
-    return best[0], best[1], best[2], history
+        trees = spark.read.parquet(f"{path}/trees").toPandas().sort_values("tree")
+        forest = Forest(meta.pop("features"), meta.pop("base"), *(np.stack(trees[n]) for n in ("feature", "cut", "value")))
+        meta["feature_params"] = {k: tuple(v) for k, v in meta["feature_params"].items()}
+        return Bundle(forest=forest, **{**meta, "label_params": tuple(meta["label_params"]) if meta["label_params"] else None})
+
+    def raw(self) -> Column:
+        """The prediction on the transformed scale, from untransformed columns."""
+        return self.forest.predict(*[transformed(c, self.feature_params[c]) if c in self.feature_params else c for c in self.forest.features])
+
+
+def score(df: DataFrame, bundles: dict[str, Bundle], digits: int | None = 4) -> DataFrame:
+    """Adds ``pred_<label>`` on the original scale for every label that has a bundle, in one pass over the rows."""
+    scored = df.withColumns({f"pred_{lab}": b.raw() for lab, b in bundles.items()})
+    back = {f"pred_{lab}": LabelTransform(b.label_params).inverse(f"pred_{lab}") for lab, b in bundles.items()}
+    return scored.withColumns({c: v if digits is None else half_even(v, digits) for c, v in back.items()})
 
 
 def promote(champion_rmse: float | None, challenger_rmse: float | None,

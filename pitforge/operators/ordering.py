@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +65,18 @@ def expanding_folds(train: DataFrame, k: int = presets.CV_FOLDS, seq: str = "seq
                     .drop("_p", "_n"))
 
 
+def fold_bits(train: DataFrame, k: int = presets.CV_FOLDS, seq: str = "seq") -> DataFrame:
+    """The folds of :func:`expanding_folds` on one row each: adds ``position`` in time and two whole numbers, whose bit
+    ``i`` tells whether the row ``trains`` or ``validates`` fold ``i``."""
+    ranked = global_position(train, [seq], "position", total="_n")
+    t = F.floor(F.col("_n") / (k + 1))
+    starts = [F.col("_n") - (k - i) * t for i in range(k)]
+    bits = lambda tests: reduce(lambda a, b: a + b, (F.when(x, 1 << i).otherwise(0) for i, x in enumerate(tests)))
+    place = F.col("position")
+    return ranked.withColumns({"trains": bits([place < s for s in starts]),
+                               "validates": bits([(place >= s) & (place < s + t) for s in starts])}).drop("_n")
+
+
 def bounded_ffill(df: DataFrame, cols: list[str], seq: str = "seq", limit: int = presets.FILL_LIMIT,
                   block: int = 100_000) -> DataFrame:
     """Fill NULLs from the nearest non-NULL original value at most ``limit`` positions back.

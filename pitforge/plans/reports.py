@@ -41,20 +41,23 @@ def top_feature_table(spark: SparkSession, root: str, today=TODAY, display: dict
     return reports.top_features(train.selected(spark, root, today, budget), display=display)
 
 
-def label_history(spark: SparkSession, root: str, today=TODAY, label: str = "avg_markup",
+def label_history(spark: SparkSession, root: str, store: str | None = None, today=TODAY, label: str = "avg_markup",
                   budget: train.Budget = train.FULL) -> DataFrame:
     """Actual and champion-predicted values of one label for completed auctions."""
-    bt = train.backtest(spark, root, today, budget)
+    bt = train.backtest(spark, root, store, today, budget=budget)
     return reports.label_history(bt.select(*presets.KEY, F.col(f"actual_{label}").alias("actual"),
                                            F.col(f"pred_{label}").alias("predicted")))
 
 
-def mean_error_series(spark: SparkSession, root: str, today=TODAY, budget: train.Budget = train.FULL) -> DataFrame:
-    return reports.mean_error_series(train.backtest(spark, root, today, budget))
+def mean_error_series(spark: SparkSession, root: str, store: str | None = None, today=TODAY,
+                      budget: train.Budget = train.FULL) -> DataFrame:
+    """How far the champions' predictions of completed auctions are off over time."""
+    return reports.mean_error_series(train.backtest(spark, root, store, today, budget=budget))
 
 
-def implied_bid_prices(spark: SparkSession, root: str, today=TODAY, budget: train.Budget = train.FULL) -> DataFrame:
+def implied_bid_prices(spark: SparkSession, root: str, store: str | None = None, today=TODAY,
+                       budget: train.Budget = train.FULL) -> DataFrame:
     """Open auctions priced with the champions' predicted rates."""
-    rates = train.pending_scores(spark, root, today, budget).select(
+    rates = train.pending_scores(spark, root, store, today, budget=budget).select(
         *presets.KEY, *[F.col(f"pred_{lab}").alias(lab) for lab in presets.LABELS])
     return reports.implied_prices(crawl.open_auction_list(spark, root, today), rates)

@@ -100,14 +100,14 @@ LOCAL_INDICES = {"main": "TAIEX", "otc": "TPEx"}
 
 # Boosted-tree parameter presets searched per label (ranges are inclusive).
 MODEL_PRESETS = {
-    "lgbm": {"maxIter": 300, "maxDepth": (3, 4), "stepSize": (0.01, 0.05), "subsamplingRate": (0.5, 0.8),
-             "featureSubset": (0.6, 0.8), "minInstancesPerNode": (10, 30), "minInfoGain": (0.0, 0.0)},
-    "xgb": {"maxIter": 300, "maxDepth": (3, 5), "stepSize": (0.01, 0.05), "subsamplingRate": (0.5, 0.8),
-            "featureSubset": (0.6, 0.8), "minInstancesPerNode": (1, 1), "minInfoGain": (0.0, 0.05)},
-    "cat": {"maxIter": 500, "maxDepth": (3, 5), "stepSize": (0.01, 0.05), "subsamplingRate": (1.0, 1.0),
-            "featureSubset": (0.6, 0.8), "minInstancesPerNode": (1, 15), "minInfoGain": (0.0, 0.0)},
+    "lgbm": {"trees": 300, "depth": (3, 4), "step": (0.01, 0.05), "row_sample": (0.5, 0.8),
+             "column_sample": (0.6, 0.8), "min_rows": (10, 30), "min_gain": (0.0, 0.0)},
+    "xgb": {"trees": 300, "depth": (3, 5), "step": (0.01, 0.05), "row_sample": (0.5, 0.8),
+            "column_sample": (0.6, 0.8), "min_rows": (1, 1), "min_gain": (0.0, 0.05)},
+    "cat": {"trees": 500, "depth": (3, 5), "step": (0.01, 0.05), "row_sample": (1.0, 1.0),
+            "column_sample": (0.6, 0.8), "min_rows": (1, 15), "min_gain": (0.0, 0.0)},
 }
 
 # Small model used inside permutation importance.
-IMPORTANCE_MODEL = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.05, "minInstancesPerNode": 20}
+IMPORTANCE_MODEL = {"trees": 100, "depth": 3, "step": 0.05, "min_rows": 20}
 IMPORTANCE_REPEATS = 10
