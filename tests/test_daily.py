@@ -4,9 +4,10 @@ import pytest
 
 from pitforge import presets
 from pitforge.operators import models
-from pitforge.plans import daily, process, stages, train
+from pitforge.operators.boosting import TreeParams
+from pitforge.plans import crawl, daily, process, reports, stages, train
 from pitforge.session import new_run_folder
-from pitforge.sources import sinks
+from pitforge.sources import manifest, sinks
 from tests.helpers import data_dir
 
 SMALL = train.Budget(importance_trees=2, repeats=1, trials=1, tree_cap=2, folds=2)
@@ -44,34 +45,60 @@ def test_store_is_unchanged_by_a_second_update(spark, finished):
     assert {name: rows(stages.latest(spark, store, name)) for name in daily.TABLES} == before
 
 
-def challenger(spark, root, trees, rmse):
-    """Stores a small trained model of one label, with a made-up holdout error, and returns the budget it stands for."""
+def challenger(spark, root, trees, rmse, labels=presets.LABELS):
+    """Stores a small trained model of each label, with a made-up holdout error, and returns the budget they stand for."""
     folder, budget = stages.folder(spark, root, daily.TODAY), train.Budget(importance_trees=trees, tree_cap=int(1000 * rmse))
-    wide = process.wide_table(spark, root)
-    medians = models.training_medians(wide, ["floor_price"])
-    model = models.fit_gbt(wide, ["floor_price"], LABEL, models.TreeParams(maxIter=trees, minInstancesPerNode=1), medians)
-    path = f"{new_run_folder(spark, 'test_bundle')}/new"
-    models.Bundle(LABEL, ["floor_price"], medians, {}, None, model).save(spark, path)
-    found = spark.createDataFrame([(LABEL, path, rmse)], "label string, bundle string, rmse double")
-    stages.table(spark, folder, budget.name("challengers"), lambda: found)
+    wide, found = process.wide_table(spark, root), []
+    for lab in labels:
+        target = models.Target(lab, models.LabelTransform(), lab, ["floor_price", "max_lots"])
+        (forest,) = models.fit(wide, [target], [TreeParams(trees=trees, min_rows=1)])
+        found.append((lab, new_run_folder(spark, "test_bundle"), rmse))
+        models.Bundle(lab, forest, {}, None).save(spark, found[-1][1])
+    stages.table(spark, folder, budget.name("challengers"), lambda: spark.createDataFrame(found, "label string, bundle string, rmse double"))
     return budget
 
 
 def test_only_promoted_models_score(spark):
     root, store = data_dir("sf0.001"), new_run_folder(spark, "test_models")
 
-    def trained(trees, rmse, threshold=0):
-        budget = challenger(spark, root, trees, rmse)
+    def trained(trees, rmse, threshold=0, labels=presets.LABELS):
+        budget = challenger(spark, root, trees, rmse, labels)
         result = train.model_training(spark, root, store, budget=budget, threshold=threshold)
         (row,) = [r for r in result.collect() if r["label"] == LABEL]
         return row["promoted"], row["new_rmse"], rows(train.pending_scores(spark, root, store))
 
     promoted, rmse, first = trained(1, 1.0)
     assert promoted and rmse == 1.0 and len(first) and rows(train.registry(spark, store))
+    scored = sinks.latest_snapshot(spark, f"{store}/predictions")
     assert trained(5, 0.999) == (False, 1.0, first)  # better, but not by the margin
     assert trained(5, 0.1, threshold=10**6)[1:] == (1.0, first)  # retraining is not due
-    promoted, rmse, last = trained(5, 0.1)
+    assert sinks.latest_snapshot(spark, f"{store}/predictions") == scored  # nothing was scored again
+    promoted, rmse, last = trained(6, 0.1, labels=[LABEL])
     assert promoted and rmse == 0.1 and last != first
+    kept = spark.read.parquet(sinks.latest_snapshot(spark, f"{store}/predictions"))
+    assert kept.count() == len(presets.LABELS) * len(last) and kept.where(f"label = '{LABEL}'").join(
+        spark.read.parquet(scored), ["label", "bundle"]).count() == 0
+
+    history = reports.label_history(spark, root, store, label=LABEL)
+    assert history.count() == train.backtest(spark, root, store).where(f"actual_{LABEL} is not null").count() > 0
+    assert reports.mean_error_series(spark, root, store).count() > 0
+    assert reports.implied_bid_prices(spark, root, store).count() == crawl.open_auction_list(spark, root).count()
+
+
+def test_of_two_training_runs_one_starts_again(spark, monkeypatch):
+    root, store = data_dir("sf0.001"), new_run_folder(spark, "test_race")
+    rival = {"label": LABEL, "champion_rmse": None, "challenger_rmse": 0.5, "promoted": True, "new_rmse": 0.5, "completed": 0, "bundle": "rival"}
+    budget, commit, calls = challenger(spark, root, 2, 0.8, [LABEL]), manifest.commit, []
+
+    def late(spark, place, seen, content):
+        if not calls:  # another run commits between reading and writing
+            assert commit(spark, place, seen, {LABEL: rival})
+        calls.append(seen)
+        return commit(spark, place, seen, content)
+
+    monkeypatch.setattr(manifest, "commit", late)
+    found = {r["label"]: r for r in train.model_training(spark, root, store, budget=budget, threshold=0).collect()}
+    assert calls == [0, 1] and found[LABEL]["bundle"] == "rival" and found[LABEL]["promoted"] is False
 
 
 def test_new_rows_in_a_folder_are_seen(spark, scratch):

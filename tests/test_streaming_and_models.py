@@ -3,12 +3,13 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pitforge.operators import models
-from pitforge.operators.models import TreeParams
+from pitforge.operators.boosting import TreeParams
 from pitforge.session import new_run_folder
 from pitforge.streaming import intake
 from pitforge.streaming.upsert import current_table
@@ -45,30 +46,43 @@ def test_bar_stream_restart_neither_loses_nor_double_counts(spark, scratch):
     assert sorted(again.collect()) == sorted(out.collect())
 
 
-def test_boosted_trees_beat_the_mean_and_rank_the_signal_first(spark):
-    rng = random.Random(11)
-    rows = []
+def planted(spark):
+    """Made-up rows whose label follows the square of one feature, less so another one, and not a third."""
+    rng, rows = random.Random(11), []
     for i in range(400):
         a, b, noise = rng.uniform(-2, 2), rng.uniform(-2, 2), rng.gauss(0, 0.1)
-        rows.append((f"{i:05d}", dt.date(2020, 1, 1) + dt.timedelta(days=i), i, a, b, rng.uniform(-2, 2),
-                     (a ** 2 + 0.5 * b) + noise))
-    df = spark.createDataFrame(rows, "code string, bid_start date, seq long, a double, b double, z double, y double")
-    feats = ["a", "b", "z"]
-    params = TreeParams(maxIter=20, maxDepth=3, stepSize=0.3, minInstancesPerNode=5)
-    train, test = df.filter("seq < 320"), df.filter("seq >= 320")
-    med = models.training_medians(train, feats)
-    model = models.fit_gbt(train, feats, "y", params, med)
-    scored = models.predict(model, test, feats, med, "pred")
-    mean_y = train.agg(F.avg("y")).collect()[0][0]
-    rmse_model = models.rmse(scored.select(F.col("y").alias("actual"), "pred")).collect()[0]["rmse"]
-    rmse_mean = models.rmse(test.select(F.col("y").alias("actual"), F.lit(mean_y).alias("pred"))).collect()[0]["rmse"]
-    assert rmse_model < 0.5 * rmse_mean
-    folds = spark.createDataFrame(
-        [(0, r[0], r[1], "train" if r[2] < 300 else "valid") for r in rows if r[2] < 400],
-        "fold int, code string, bid_start date, role string")
-    imp = {r["feature"]: r["importance"]
-           for r in models.permutation_importance(df, feats, "y", folds, params, repeats=2).collect()}
-    assert imp["a"] > imp["b"] > imp["z"]
+        rows.append((i, a, b, rng.uniform(-2, 2), a ** 2 + 0.5 * b + noise))
+    return spark.createDataFrame(rows, "seq long, a double, b double, z double, y double")
+
+
+def test_importance_ranks_the_signal_first(spark):
+    df = planted(spark).withColumn("none", F.lit(None).cast("double"))
+    params = TreeParams(trees=20, depth=3, step=0.3, min_rows=5)
+    found = models.permutation_importance(df, ["z", "b", "a"], ["y", "none"], 3, params, repeats=10).collect()
+    imp = {r["feature"]: r["importance"] for r in found if r["target"] == "y"}
+    assert imp["a"] > 2 * imp["b"] > 10 * abs(imp["z"]) and len(found) == 3
+
+
+def test_shuffled_positions_are_a_permutation():
+    for n in (1, 2, 3, 50, 1000):
+        orders = [models.shuffled(np.arange(n), n, key) for key in range(4)]
+        assert all(sorted(o) == list(range(n)) for o in orders)
+    assert len({tuple(o) for o in orders}) == 4 and (orders[0] != np.arange(1000)).mean() > 0.98
+    assert (models.shuffled(np.arange(500, 1000), 1000, 2) == orders[2][500:]).all()
+
+
+def test_search_finds_the_better_setting_and_the_refit_beats_the_mean(spark):
+    df = planted(spark)
+    target = models.Target("y", models.LabelTransform(), "y", ["a", "b"])
+    settings = {"good": {"trees": 30, "depth": 3, "step": (0.2, 0.3), "min_rows": (3, 8)}, "stump": {"trees": 2, "depth": 1, "step": 0.01}}
+    trials = models.search_trials(df.where("seq < 320"), [target], 3, 3, presets_map=settings).orderBy("cv_rmse").collect()
+    assert [t["preset"] for t in trials] == ["good"] * 3 + ["stump"] * 3 and trials[2]["cv_rmse"] < 0.6 * trials[3]["cv_rmse"]
+    (forest,) = models.fit(df.where("seq < 320"), [target], [TreeParams(trees=30, depth=3, step=0.3, min_rows=5)])
+    path = new_run_folder(spark, "test_bundle")
+    models.Bundle("y", forest, {}, None, rmse=1.5).save(spark, path)
+    loaded = models.Bundle.load(spark, path)
+    test = models.score(df.where("seq >= 320"), {"y": loaded}, digits=None).toPandas()
+    assert loaded.rmse == 1.5 and ((test["pred_y"] - test["y"]) ** 2).mean() < 0.2 * test["y"].var()
 
 
 def test_cv_score_fails_on_non_finite(spark):
