@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pitforge.session import stored
 
+#: Links that one task joins at once, some 100 bytes each.
+AT_ONCE = 2_000_000
+
+
+def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the links (a, b) and the smallest node of its component."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b, root = place[: len(a)], place[len(a) :], np.arange(len(nodes))
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return nodes, nodes[root]
+
 
 def components(links: DataFrame) -> DataFrame:
     """node and component, the smallest node that it reaches, for every node of the links (a, b).
 
-    Links turn into stars in alternating steps: every node hands its larger neighbours, then its smaller ones, to the
+    Up to AT_ONCE distinct links are joined by one task. More turn into stars in alternating steps: every node hands its larger neighbours, then its smaller ones, to the
     smallest node it knows. The number of steps grows with the logarithm of the longest path. Each step is stored, so
     the plan stays short. Links of a node with itself, repeated and null ones change nothing.
     """
@@ -23,6 +44,13 @@ def components(links: DataFrame) -> DataFrame:
         return stored(rows), seen.get
 
     stars, now = kept(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    if now["n"] <= AT_ONCE:
+        def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            if parts := list(batches):
+                links = pd.concat(parts)
+                yield pd.DataFrame(dict(zip(("node", "component"), joined(links["a"].to_numpy(), links["b"].to_numpy()), strict=True)))
+
+        return stored(stars.coalesce(1).mapInPandas(join, "node long, component long"))
     before = None
     while now != before:
         both = stars.union(stars.select("b", "a"))

@@ -6,8 +6,9 @@ share long prefixes in some tree, so neighbours there are candidates. How deep t
 region is: in a crowded region the neighbours are those with the longest common prefixes. Candidates are then confirmed
 on the full sets, best ones first; a pair that is connected already needs no check.
 
-Neighbours alone miss an original whose many copies resemble it but not each other. So each region, which is all sets
-that begin alike in a tree, is then searched in full as long as it holds sets that are not connected. Its sets are
+Neighbours alone miss an original whose many copies resemble it but not each other. So in each region, which is all sets
+that begin alike in a tree, the sets are first compared with the one in its middle: the signature bits that most of them
+have are those of the original. What is still not connected then is searched for in full. The sets of such a region are
 dealt to blocks of bounded size, and every two that are apart meet in one of them.
 """
 
@@ -140,13 +141,48 @@ def links_between(component: np.ndarray, asks: np.ndarray, sets: list[np.ndarray
     return out
 
 
+def with_components(members: DataFrame, reached: DataFrame) -> DataFrame:
+    return members.join(reached.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+
+
+def middle_pairs(members: DataFrame, reached: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the set in the middle of a region with every other set there, and their components.
+
+    Only regions with unconnected sets count, and each set only in the largest of them, so the pairs are fewer than the sets.
+    """
+    members = with_components(members, reached)
+    open_ = members.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    homes = members.join(open_.select("region", "n"), "region").groupBy("set", "component").agg(F.max(F.struct("n", "region")).alias("home"))
+    rows = stored(homes.join(classes.select("set", "signature"), "set").select("home.region", "set", "component", "signature"))
+
+    def count_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            each = [(region, len(own), np.unpackbits(np.frombuffer(b"".join(own), np.uint8).reshape(len(own), -1), axis=1).sum(axis=0, dtype=np.int64).tobytes())
+                    for region, own in batch.groupby("region")["signature"]]
+            yield pd.DataFrame(each, columns=["region", "n", "bits"])
+
+    def majority(parts: pd.DataFrame) -> pd.DataFrame:
+        bits = np.frombuffer(b"".join(parts["bits"]), np.int64).reshape(len(parts), -1).sum(axis=0)
+        return pd.DataFrame({"region": parts["region"][:1], "middle": [np.packbits(2 * bits > parts["n"].sum()).tobytes()]})
+
+    @F.pandas_udf("int")
+    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1) for x in (left, right))
+        return pd.Series((a == b).sum(axis=1))
+
+    middles = rows.mapInPandas(count_bits, "region long, n long, bits binary").groupBy("region").applyInPandas(majority, "region long, middle binary")
+    nearest = rows.join(middles, "region").groupBy("region").agg(F.max(F.struct(alike("signature", "middle").alias("alike"), "set", "component")).alias("best"))
+    return (rows.join(nearest, "region").select(F.col("best.set").alias("a"), F.col("set").alias("b"), F.col("best.component").alias("in_a"),
+                                                F.col("component").alias("in_b")).where("in_a <> in_b"))
+
+
 def links_in_regions(members: DataFrame, reached: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) between the components of similar sets that share a region and are not connected yet.
 
     In each region all sets outside its largest component ask, and each meets every other set in some block. Regions
     with the same sets count once.
     """
-    members = members.join(reached.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    members = with_components(members, reached)
     found = members.groupBy("region", "component").agg(F.count("*").alias("n"), F.bit_xor("set").alias("all"))
     found = (found.groupBy("region").agg(F.sum("n").alias("n"), F.bit_xor("all").alias("all"), F.max(F.struct("n", "component")).alias("main"))
              .where("main.n < n").dropDuplicates(["n", "all"]))
@@ -231,7 +267,9 @@ def group(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY, key
     side = lambda x: reached.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}"))
     apart = (pairs.join(leading, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
              .select("a", "b", F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b")).where("in_a <> in_b"))
-    reached = stored(connected(reached, confirmed(apart, sets, similarity).select(F.col("in_a").alias("a"), F.col("in_b").alias("b"))))
+    between = lambda rows: confirmed(rows, sets, similarity).select(F.col("in_a").alias("a"), F.col("in_b").alias("b"))
+    reached = stored(connected(reached, between(apart)))
+    reached = stored(connected(reached, between(middle_pairs(members, reached, classes))))
     reached = connected(reached, links_in_regions(members, reached, sets, similarity))
 
     joined = classes.select("set", "key").join(reached.withColumnRenamed("node", "set"), "set")
@@ -245,9 +283,13 @@ def group(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY, key
 
 
 def deduplicated(docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY, key: str = "doc_id") -> DataFrame:
-    """One document of each group, the one with the smallest key. Rows without a key stay."""
+    """One document of each group, the one with the smallest key. Rows without a key stay.
+
+    Of several rows with that key the one with the smallest text stays, so a rerun keeps the same.
+    """
     kept = group(docs, width, similarity, key).where("kept").where(F.col(key).isNotNull()).select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    one = docs.join(kept, key, "left_semi").groupBy(key).agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row"))
+    return one.select("row.*").unionByName(docs.where(F.col(key).isNull()))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

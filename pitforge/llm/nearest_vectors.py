@@ -56,11 +56,15 @@ def tile(ids_q: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, near:
     own = ids_q[:, None] == ids[None]
     about[own] = -np.inf
     low = about - error
+    order = np.argsort(ids, kind="stable")
+    first = np.flatnonzero(np.concatenate([[True], np.diff(ids[order]) > 0]))
+    if len(first) < len(ids):  # an id counts once, by its best vector
+        low = np.maximum.reduceat(low[:, order], first, axis=1)
     bound = np.partition(low, -k, axis=1)[:, -k] if k < low.shape[1] else np.full(len(q), -np.inf)
     i, j = np.nonzero((about + error >= bound[:, None]) & ~own)
     score = np.concatenate([[0.0], *((q[i[s : s + 100_000]] * x[j[s : s + 100_000]]).sum(axis=1) for s in range(0, len(i), 100_000))])[1:]
     found = pd.DataFrame({"query_id": ids_q[i], "row": i, "vec_id": ids[j], "score": score})
-    found = found.sort_values(["row", "score", "vec_id"], ascending=[True, False, True])
+    found = found.sort_values(["row", "score", "vec_id"], ascending=[True, False, True]).drop_duplicates(["row", "vec_id"])
     return found[found.groupby("row").cumcount() < k].drop(columns="row")
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from pitforge.llm import components as C
 from pitforge.llm import near_duplicates as N
 from pitforge.llm.components import components
 
@@ -72,7 +73,9 @@ def test_deduplicated_and_odd_rows(spark):
     assert N.group(docs.limit(0)).count() == 0
 
 
-def test_components_of_a_long_path(spark):
+@pytest.mark.parametrize("at_once", [C.AT_ONCE, 10])
+def test_components_of_a_long_path(spark, monkeypatch, at_once):
+    monkeypatch.setattr(C, "AT_ONCE", at_once)
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(5, 5), (3, 1), (3, 2), (1, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(links).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {1: 1, 2: 1, 3: 1}

@@ -33,3 +33,15 @@ def test_few_or_no_candidates(spark):
     vectors = spark.createDataFrame([(0, [1.0, 2.0], "s"), (1, [1.0, 0.0], "s"), (2, [1.0], "s")], KIND)
     assert [tuple(r) for r in nearest(vectors.where("vec_id = 0"), vectors).collect()] == [(0, 1, 1, 1.0)]
     assert nearest(vectors.limit(0), vectors).count() == 0 and nearest(vectors, vectors.limit(0)).count() == 0
+
+
+def test_an_id_with_many_vectors_takes_one_place(spark):
+    order = np.random.default_rng(12)
+    x = order.normal(size=(60, 8))
+    rows = [(i, v.tolist(), "") for i, v in enumerate(x)] + [(7, (x[0] * (3 + i / 100)).tolist(), "") for i in range(30)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    found = nearest(vectors.where("vec_id = 0"), vectors, 20).orderBy("rank").collect()
+    best = {}
+    for v, y, _ in rows[1:]:
+        best[v] = max(best.get(v, -np.inf), (x[0] * y).sum())
+    assert [r["vec_id"] for r in found] == sorted(best, key=lambda v: -best[v])[:20]
