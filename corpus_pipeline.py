@@ -9,6 +9,10 @@ from pitforge.llm import bpe, mixing, near_duplicates, quality_classifier, secre
 from pitforge.session import new_run_folder
 
 
+#: Target weights of the mix. Poor text has gone before, so none is asked for.
+WEIGHTS = {"clean": 0.98, "toxic": 0.02}
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     weights = quality_classifier.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -30,8 +34,8 @@ def cut_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or drops documents so that clean, poor and toxic text reach their target weights."""
-    return mixing.resampled(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Repeats or drops documents so that clean and toxic text reach their target weights."""
+    return mixing.resampled(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), WEIGHTS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
