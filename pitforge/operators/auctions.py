@@ -146,16 +146,14 @@ def taipei_now() -> Column:
     return F.from_utc_timestamp(F.current_timestamp(), "Asia/Taipei").cast("timestamp_ntz")
 
 
-def ingest_feed(feed: DataFrame, today="2027-01-01", now: Column | None = None,
-                keep_fetched_at: bool = False) -> DataFrame:
+def ingest_feed(feed: DataFrame, today="2027-01-01", keep_fetched_at: bool = False) -> DataFrame:
     """Crawl stage for auctions: cleaned, first-listing, latest delivery per key, with status.
 
-    ``update_time`` keeps the delivered value or, when NULL, the run time.
+    ``update_time`` stays as delivered, NULL included, so a rerun returns the same rows.
     """
     cleaned = filter_first_listings(clean_feed_rows(feed))
     latest = latest_per_key(cleaned)
-    out = (latest.withColumn("status", lifecycle_status(today))
-                 .withColumn("update_time", F.coalesce(F.col("update_time"), now if now is not None else taipei_now())))
+    out = latest.withColumn("status", lifecycle_status(today))
     cols = [c for c in BID_INFO_COLUMNS]
     if keep_fetched_at:
         cols.append("fetched_at")

@@ -13,11 +13,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from pitforge import presets
 from pitforge.operators import ordering, preparation
 from pitforge.operators.auctions import anchors as make_anchors
 from pitforge.plans import crawl, stages
+from pitforge.session import stored
+from pitforge.sources import keyed_tables
 
 TODAY = crawl.TODAY
 ANCHOR = presets.KEY
@@ -49,29 +52,79 @@ def stage(spark: SparkSession, root: str, name: str, today=TODAY, folder: str |
     return stages.table(spark, folder, name, build)
 
 
+def keep(rows: DataFrame, table: str) -> DataFrame:
+    """Replaces the rows' keys in a lasting table and returns what it then holds for them."""
+    keyed_tables.replace_rows(rows, table)
+    return keyed_tables.current_table(rows.sparkSession, table, rows.schema).join(rows.select(*ANCHOR), ANCHOR, "left_semi").select(rows.columns)
+
+
+def auction_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Stores the cleaned auctions by month and returns them."""
+    return keep(stage(spark, root, "bid_info", today), f"{stages.tables(spark, root)}/bid_info")
+
+
+def feature_table(spark: SparkSession, root: str, name: str, today=TODAY) -> DataFrame:
+    return keep(stage(spark, root, name, today), f"{stages.tables(spark, root)}/{name}")
+
+
 def price_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    """Stores and returns the price features of every auction."""
-    return stage(spark, root, "history_price_info", today)
+    """Replaces and returns the price features of every auction."""
+    return feature_table(spark, root, "history_price_info", today)
 
 
 def market_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    """Stores and returns the market features of every auction."""
-    return stage(spark, root, "all_market_info", today)
+    """Replaces and returns the market features of every auction."""
+    return feature_table(spark, root, "all_market_info", today)
 
 
 def revenue_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    """Stores and returns the revenue features of every auction."""
-    return stage(spark, root, "revenue_info", today)
+    """Replaces and returns the revenue features of every auction."""
+    return feature_table(spark, root, "revenue_info", today)
 
 
 def financial_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    """Stores and returns the financial features of every auction."""
-    return stage(spark, root, "fin_stmts", today)
+    """Replaces and returns the financial features of every auction."""
+    return feature_table(spark, root, "fin_stmts", today)
 
 
 def label_table(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
-    """Stores and returns the labels of every completed auction."""
-    return stage(spark, root, LABEL_TABLE, today)
+    """Replaces and returns the labels of every completed auction; the stored auctions then count as completed."""
+    labels = feature_table(spark, root, LABEL_TABLE, today)
+    done = stage(spark, root, "bid_info", today).join(labels.select(*ANCHOR), ANCHOR, "left_semi")
+    keyed_tables.replace_rows(done.withColumn("status", F.lit(presets.ALL_COMPLETE)), f"{stages.tables(spark, root)}/bid_info")
+    return labels
+
+
+def refresh_auctions(spark: SparkSession, root: str, store: str, today=TODAY) -> DataFrame:
+    """Brings the auctions in ``store`` up to date and returns ``code, bid_start, status, recomputed``.
+
+    Auctions that are completed there stay as they are, with their features and labels. All others in the feed are
+    computed from the landed tables now, and stored rows that the feed no longer has go. An auction's status changes
+    last, so a run that stops before computes it again.
+    """
+    feed = crawl.bid_info(spark, root, today)
+    held = keyed_tables.current_table(spark, f"{store}/bid_info", feed.schema)
+    completed = held.where(F.col("status") == presets.ALL_COMPLETE).select(*ANCHOR)
+    work = stored(feed.join(completed, ANCHOR, "left_anti"))
+    anchors = make_anchors(work, today)
+    for name, job in FEATURE_JOBS.items():
+        keyed_tables.replace_rows(job(spark, root, today, anchors), f"{store}/{name}")
+    open_before = held.join(completed, ANCHOR, "left_anti").select(*ANCHOR)
+    keyed_tables.replace_rows(crawl.listing_labels(spark, root, today, work), f"{store}/{LABEL_TABLE}", keys=work)
+    keys = work.select(*ANCHOR, F.lit(True).alias("recomputed"))
+    keyed_tables.replace_rows(work, f"{store}/bid_info", keys=stored(open_before))
+    now = keyed_tables.current_table(spark, f"{store}/bid_info", feed.schema)
+    return now.join(keys, ANCHOR, "left").select(*ANCHOR, "status", F.coalesce("recomputed", F.lit(False)).alias("recomputed"))
+
+
+def refreshed_features(spark: SparkSession, root: str, store: str, today=TODAY) -> DataFrame:
+    """:func:`refresh_auctions` with one column of each stored table, to see what the run has changed."""
+    auctions = refresh_auctions(spark, root, store, today)
+    shown = {"history_price_info": "last_price", "revenue_info": "rev_latest", "fin_stmts": "roe", "all_market_info": "main_pct", LABEL_TABLE: "profit_rate"}
+    for name, column in shown.items():
+        table = keyed_tables.current_table(spark, f"{store}/{name}", StructType([StructField("code", StringType()), StructField("bid_start", DateType()), StructField(column, DoubleType())]))
+        auctions = auctions.join(table.select(*ANCHOR, column), ANCHOR, "left")
+    return auctions
 
 
 def assembled(spark: SparkSession, root: str, today=TODAY, folder: str | None = None,
@@ -166,7 +219,7 @@ def derived_features(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
 def drop_incomplete_rows(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
     base = stage(spark, root, "bid_info", today)
     market = filled_market(spark, root, today).drop("seq")
-    labels = label_table(spark, root, today).select(*ANCHOR, *presets.LABELS)
+    labels = stage(spark, root, LABEL_TABLE, today).select(*ANCHOR, *presets.LABELS)
     df = base.join(market, on=ANCHOR, how="left").join(labels, on=ANCHOR, how="left")
     return preparation.drop_incomplete(df).select(*ANCHOR, "status")
 

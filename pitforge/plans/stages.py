@@ -32,6 +32,11 @@ def folder(spark: SparkSession, root: str, today) -> str:
     return f"{shared_root(spark)}/stages/{spark.sparkContext.applicationId}/{digest}"
 
 
+def tables(spark: SparkSession, root: str) -> str:
+    """Folder of the lasting tables that belong to the landed tables under ``root``; all applications share it."""
+    return f"{shared_root(spark)}/tables/{sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def latest(spark: SparkSession, where: str, name: str) -> DataFrame:
     """The stage table ``name``, which must be stored."""
     path = sinks.latest_snapshot(spark, f"{where}/{name}")

@@ -15,7 +15,7 @@ from pitforge.operators import auctions as auc
 from pitforge.session import new_run_folder
 from pitforge.sources import sinks
 from pitforge.sources.tables import INPUT_SCHEMAS, table_path
-from pitforge.streaming.upsert import current_table, upsert_batch
+from pitforge.sources.keyed_tables import current_table, replace_rows
 
 #: Files of one batch. Every batch writes the partitions that it touches anew, so a backlog is read in few large ones.
 MAX_FILES = 1000
@@ -46,7 +46,7 @@ def run_stream(state: DataFrame, key: list[str], table_root: str, checkpoint: st
     """Process everything available (``availableNow``), upsert each batch and return the current table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        upsert_batch(out, batch_id, table_root, key)
+        replace_rows(out, table_root, key, batch_id=batch_id)
 
     query = (state.writeStream.outputMode("update").foreachBatch(handle)
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

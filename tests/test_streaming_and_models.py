@@ -12,7 +12,7 @@ from pitforge.operators import models
 from pitforge.operators.boosting import TreeParams
 from pitforge.session import new_run_folder
 from pitforge.streaming import intake
-from pitforge.streaming.upsert import current_table
+from pitforge.sources.keyed_tables import current_table
 
 
 def _bars(rows):
