@@ -15,8 +15,10 @@ def _null_double() -> Column:
     return F.lit(None).cast("double")
 _INF, _NINF = float("inf"), float("-inf")
 
-# Working decimal for exact ratios and means: 16 integer digits, 8 decimals.
+# Working decimal for exact ratios: 16 integer digits, 8 decimals.
 EXACT = "decimal(24,8)"
+# Decimal for exact sums and means: amounts below AMOUNT_LIMIT, and sums of ten billion of them.
+AMOUNT, AMOUNT_LIMIT = "decimal(28,8)", 1e19
 # Decimal used for the final rounding step: 23 integer digits, 15 decimals.
 ROUNDING = "decimal(38,15)"
 
@@ -59,10 +61,18 @@ def exact_diff(a, b) -> Column:
     return F.coalesce((exact(a) - exact(b)).cast("double"), a - b)
 
 
+def exact_amount(c) -> Column:
+    """The decimal value of an amount, for exact sums and means."""
+    return _col(c).cast("double").try_cast(AMOUNT)
+
+
 def exact_mean(c) -> Column:
-    """Aggregate: mean computed in decimals, returned as double (NULLs skipped)."""
-    x = _col(c)
-    return F.coalesce(F.avg(exact(x)).cast("double"), F.avg(x.cast("double")))
+    """Aggregate: mean computed in decimals, returned as double (NULLs skipped, infinities too unless nothing else is
+    there). With an amount of AMOUNT_LIMIT or more it is the plain double mean."""
+    x = _col(c).cast("double")
+    finite = F.when(F.abs(x) < F.lit(_INF), x)
+    exact_one = F.when(F.max(F.abs(finite)) >= AMOUNT_LIMIT, F.avg(finite)).otherwise(F.avg(exact_amount(x)).cast("double"))
+    return F.coalesce(exact_one, F.avg(x))
 
 
 def div(a, b, exact_ties: bool = True) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitforge import presets
-from pitforge.functions.numeric import div, exact, exact_diff, exact_mean, half_even
+from pitforge.functions.numeric import div, exact_amount, exact_diff, exact_mean, half_even
 from pitforge.functions.text import parse_accounting_amount, roc_period_quarter, roc_period_year
 from pitforge.operators import temporal
 
@@ -67,7 +67,7 @@ def institutional_flow(as_of: DataFrame, flows: DataFrame) -> DataFrame:
     """Mean net buying (sum of buy - sell per date and trimmed name) over the window dates,
     for foreign investors, trusts and dealers (hedging + own account, both required)."""
     window = temporal.trailing_dates(as_of, flows.select("date"))
-    net_row = F.when(F.col("buy").isNull() | F.col("sell").isNull(), F.lit(0)).otherwise(exact("buy") - exact("sell"))
+    net_row = F.when(F.col("buy").isNull() | F.col("sell").isNull(), F.lit(0)).otherwise(exact_amount("buy") - exact_amount("sell"))
     named = flows.select("date", F.trim("name").alias("name"), net_row.alias("net"))
     per_date = named.groupBy("date").agg(
         F.sum(F.when(F.col("name") == presets.FLOW_FOREIGN, F.col("net"))).alias("foreign"),
@@ -88,7 +88,7 @@ def margin_change(as_of: DataFrame, balances: DataFrame) -> DataFrame:
     window dates, for margin lots, short lots and margin amount; rounded to 3 places."""
     window = temporal.trailing_dates(as_of, balances.select("date"))
     named = balances.select("date", F.trim("name").alias("name"),
-                            (exact("today_balance") - exact("yesterday_balance")).alias("chg"))
+                            (exact_amount("today_balance") - exact_amount("yesterday_balance")).alias("chg"))
     per_date = named.groupBy("date").agg(*[
         F.avg(F.when(F.col("name") == series, F.col("chg"))).alias(col)
         for col, series in presets.MARGIN_SERIES.items()])

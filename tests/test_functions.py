@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from pitforge.functions.numeric import cap, div, half_even
+from pitforge.functions.numeric import cap, div, exact_mean, half_even
 from pitforge.functions.text import (clean_text, parse_accounting_amount, parse_roc_date, roc_period_quarter,
                                      roc_period_year)
 from pitforge.operators.features import growth
@@ -71,3 +71,9 @@ def test_growth_rules(spark):
                                "c double, p double")
     got = [r[0] for r in df.select(growth("c", "p")).collect()]
     assert got[:4] == [0.0, 0.0, None, 0.5] and got[4] == math.inf
+
+
+def test_large_amounts_stay_in_means(spark):
+    mean = lambda values: one_col(spark, values, "double").agg(exact_mean("x")).collect()[0][0]
+    assert mean([3e16, 1.0]) == 1.5e16 and mean([4e22, 2.0, float("inf"), None]) == 2e22
+    assert mean([0.1, 0.2, float("inf")]) == 0.15 and mean([float("inf")]) == math.inf and mean([None]) is None
