@@ -61,7 +61,7 @@ def encode(docs: DataFrame, tokenizer: bytes, key: str = "doc_id") -> DataFrame:
 
     def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk, part in text.named_chunks(batches, CHUNK):
-            found, first = listed(b"\n".join(text.encoded(part["text"])).split(), buckets)
+            found, first = listed(chain.from_iterable(x.split() for x in text.encoded(part["text"])), buckets)
             used = np.flatnonzero(np.diff(first))
             yield pd.DataFrame({"chunk": chunk, "bucket": used, "words": [b" ".join(found[first[b] : first[b + 1]]) for b in used]})
 
@@ -88,9 +88,9 @@ def encode(docs: DataFrame, tokenizer: bytes, key: str = "doc_id") -> DataFrame:
 
     def place_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk, part in text.named_chunks(batches, CHUNK):
-            found = [x.split() for x in text.encoded(part["text"])]
-            place = {w: i for i, w in enumerate(listed(chain.from_iterable(found), buckets)[0])}
-            places = [packed(np.fromiter(map(place.__getitem__, x), np.uint32, len(x))) for x in found]
+            raw = text.encoded(part["text"])  # split twice, as the words of a chunk take many times its memory
+            place = {w: i for i, w in enumerate(listed(chain.from_iterable(x.split() for x in raw), buckets)[0])}
+            places = [packed(np.fromiter(map(place.__getitem__, x.split()), np.uint32)) for x in raw]
             yield pd.DataFrame({"chunk": chunk, "key": part["key"], "places": places})
 
     def join(texts: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
