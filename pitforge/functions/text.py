@@ -35,6 +35,11 @@ def clean_text(c) -> Column:
     return F.when(x.isin(NULL_SENTINELS), F.lit(None).cast("string")).otherwise(trim_all(x))
 
 
+def normalize_label(c) -> Column:
+    """U+3000 to space, runs of white space to one space, outer spaces removed."""
+    return F.trim(F.regexp_replace(F.translate(_col(c), "　", " "), r"\s+", " "))
+
+
 def parse_accounting_amount(c) -> Column:
     """Accounting text to double: outer parentheses negate; every character other than
     digits, ``.``, ``-`` and backslash is dropped; empty or unparsable gives NULL."""
@@ -65,6 +70,12 @@ def parse_roc_date(c) -> Column:
     return F.when(m == "", F.lit(None).cast("date")).otherwise(F.try_to_date(text, "yyyy/M/d"))
 
 
+def roc_period(year, quarter) -> Column:
+    """Period text such as ``113年第二季`` of a Gregorian year and a quarter; NULL if the quarter isn't 1 to 4."""
+    numeral = F.element_at(F.create_map(*[F.lit(x) for text, number in QUARTER_NUMERALS.items() for x in (number, text)]), _col(quarter))
+    return F.concat((_col(year) - F.lit(ROC_YEAR_OFFSET)).cast("string"), F.lit("年第"), numeral, F.lit("季"))
+
+
 def _compact_period(c) -> Column:
     return F.regexp_replace(_col(c), r"[\s　]", "")
 

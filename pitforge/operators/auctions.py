@@ -31,19 +31,6 @@ def clean_feed_rows(df: DataFrame) -> DataFrame:
     return clean_sentinels(df)
 
 
-# Auction feed headers (after trimming) and the column each becomes; both spellings the
-# feed has used map to one column. The serial-number column is dropped.
-FEED_HEADER_MAP = {
-    "證券名稱": "name", "證券代號": "code", "發行市場": "market", "發行性質": "issue_type", "競拍方式": "auction_method",
-    "投標開始日": "bid_start", "投標結束日": "bid_end", "投標截止日": "bid_end", "開標日期": "open_date",
-    "撥券日期(上市、上櫃日期)": "listing_date", "主辦券商": "underwriter", "競拍數量(張)": "lots_offered",
-    "競拍股數": "lots_offered", "最低投標價格(元)": "floor_price", "最低每標單位(張)": "min_lots",
-    "最低每標單投標數量(張)": "min_lots", "最高投(得)標數量(張)": "max_lots", "保證金成數(%)": "deposit_pct",
-    "每一投標單投標處理費(元)": "bid_fee", "得標總金額(元)": "total_won", "得標手續費率(%)": "win_fee_pct",
-    "合格投標數量(張)": "valid_lots", "最低得標價格(元)": "min_win_price", "最高得標價格(元)": "max_win_price",
-    "得標加權平均價格(元)": "avg_win_price", "實際承銷價格(元)": "offer_price",
-    "取消競價拍賣(流標或取消)": "cancelled",
-}
 SERIAL_HEADER = "序號"
 
 
@@ -51,7 +38,7 @@ def standardize_columns(df: DataFrame, mapping: dict[str, str] | None = None, no
                         drop: tuple[str, ...] = (SERIAL_HEADER,)) -> DataFrame:
     """Trim header names, rename them through ``mapping``, drop the serial number, and stamp
     ``update_time`` with the run time (Taipei wall clock) when the feed has none."""
-    mapping = FEED_HEADER_MAP if mapping is None else mapping
+    mapping = presets.FEED_HEADERS if mapping is None else mapping
     cols = []
     for c in df.columns:
         name = c.strip().strip("　")
@@ -160,6 +147,18 @@ def ingest_feed(feed: DataFrame, today="2027-01-01", keep_fetched_at: bool = Fal
     return out.select(*cols)
 
 
+def ingest_responses(records: DataFrame, today="2027-01-01") -> DataFrame:
+    """Records of raw auction responses to one first-listing auction per key, with its status.
+
+    ``records`` also holds ``payload_id`` and ``record_no``: of equally fresh deliveries, the last record counts. Records
+    without a code or a first day of bidding name no auction and are dropped.
+    """
+    kept = filter_first_listings(records.dropna(subset=presets.KEY))
+    delivery = F.struct("fetched_at", "payload_id", "record_no")
+    latest = latest_per_key(kept.withColumn("delivery", delivery).drop("fetched_at", "payload_id", "record_no"), order="delivery")
+    return latest.withColumn("status", lifecycle_status(today)).select(*[c for c in BID_INFO_COLUMNS if c != "update_time"])
+
+
 BID_INFO_COLUMNS = [
     "code", "bid_start", "name", "market", "issue_type", "auction_method", "underwriter", "cancelled",
     "open_date", "bid_end", "listing_date", "lots_offered", "min_lots", "max_lots", "deposit_pct", "bid_fee",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitforge import presets
 from pitforge.functions.numeric import div, exact_amount, exact_diff, exact_mean, half_even
-from pitforge.functions.text import parse_accounting_amount, roc_period_quarter, roc_period_year
+from pitforge.functions.text import normalize_label, parse_accounting_amount, roc_period_quarter, roc_period_year
 from pitforge.operators import temporal
 
 ANCHOR = presets.KEY
@@ -206,11 +206,6 @@ def revenue_features(window: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- financial statements
 
-def normalize_label(c) -> Column:
-    """U+3000 to space, runs of white space to one space, outer spaces removed."""
-    return F.trim(F.regexp_replace(F.translate(c, "　", " "), r"\s+", " "))
-
-
 def period_key(c) -> Column:
     """Period text without any spacing: a cheap join key for statements."""
     return F.regexp_replace(c, r"[\s　]", "")

@@ -111,3 +111,17 @@ MODEL_PRESETS = {
 # Small model used inside permutation importance.
 IMPORTANCE_MODEL = {"trees": 100, "depth": 3, "step": 0.05, "min_rows": 20}
 IMPORTANCE_REPEATS = 10
+
+# Auction feed headers (after trimming) and the column each becomes; both spellings the
+# feed has used map to one column. The serial-number column is dropped.
+FEED_HEADERS = {
+    "證券名稱": "name", "證券代號": "code", "發行市場": "market", "發行性質": "issue_type", "競拍方式": "auction_method",
+    "投標開始日": "bid_start", "投標結束日": "bid_end", "投標截止日": "bid_end", "開標日期": "open_date",
+    "撥券日期(上市、上櫃日期)": "listing_date", "主辦券商": "underwriter", "競拍數量(張)": "lots_offered",
+    "競拍股數": "lots_offered", "最低投標價格(元)": "floor_price", "最低每標單位(張)": "min_lots",
+    "最低每標單投標數量(張)": "min_lots", "最高投(得)標數量(張)": "max_lots", "保證金成數(%)": "deposit_pct",
+    "每一投標單投標處理費(元)": "bid_fee", "得標總金額(元)": "total_won", "得標手續費率(%)": "win_fee_pct",
+    "合格投標數量(張)": "valid_lots", "最低得標價格(元)": "min_win_price", "最高得標價格(元)": "max_win_price",
+    "得標加權平均價格(元)": "avg_win_price", "實際承銷價格(元)": "offer_price",
+    "總合格件": "valid_bids", "取消競價拍賣(流標或取消)": "cancelled", "取消競價拍賣（流標或取消）": "cancelled",
+}

@@ -49,6 +49,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "feed_payloads": _nullable(
         "payload_id bigint, source string, code string, body string, fetched_at timestamp_ntz"),
     "html_pages": _nullable("page_id bigint, kind string, code string, year int, period int, html string"),
+    "statement_pages": _nullable("page_id bigint, code string, year int, quarter int, report string, html string"),
 }
 
 # Stored auction table. Required (non-NULL) columns are code, bid_start and open_date.

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["auctions", "daily_bars", "listed_bars", "monthly_revenue", "filings", "statement_cells", "synonyms",
-          "investor_flows", "margin_balances", "index_bars", "feed_payloads", "html_pages"]
+          "investor_flows", "margin_balances", "index_bars", "feed_payloads", "html_pages", "statement_pages"]
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "pitforge" / "plans" / "sql"
 

@@ -6,7 +6,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from pitforge.operators import keyed
+from pitforge import presets
+from pitforge.operators import auctions, features, keyed
 from pitforge.session import new_run_folder
 from pitforge.sources import html, payloads, sinks
 from pitforge.sources.tables import BID_INFO_SCHEMA
@@ -181,12 +182,35 @@ def test_read_exported_csv_with_bom_and_infinity(spark, scratch):
 
 
 def test_statement_pages(spark):
-    # Made-up statement page: a header row, padded labels and accounting text.
-    page = ("<table><tr><th>會計項目</th><th>本期</th><th>前期</th></tr>"
-            "<tr><td>　資產總計 </td><td>4,974,004</td><td>6,197,557</td></tr>"
-            "<tr><td>基本每股盈餘  合計</td><td>(3.43)</td><td></td></tr></table>")
-    pages = spark.createDataFrame([(1, "statement", "c", 2025, 2, page), (2, "statement", "c", 2025, 3, "查詢過量")],
-                                  "page_id long, kind string, code string, year int, period int, html string")
-    rows = html.extract_statement_cells(pages).orderBy("row_no").collect()
-    assert [(r["row_no"], r["label"], r["current"], r["prior"]) for r in rows] == [
-        (1, "會計項目", "本期", "前期"), (2, "資產總計", "4,974,004", "6,197,557"), (3, "基本每股盈餘 合計", "(3.43)", "")]
+    # Made-up statement page: a header row, a title, padded labels, accounting text and a line without prior amount.
+    page = ("<table><tr><th>會計項目</th><th>2025Q2</th><th>2024Q2</th></tr><tr><td colspan='3'>資產負債表</td></tr>"
+            "<tr><td>　資產總計 </td><td><span>4,974,004</span></td><td>\n 6,197,557</td></tr>"
+            "<tr><td>基本每股盈餘  合計</td><td>(3.43)</td></tr><tr><td>負債總計</td><td>&nbsp;</td><td>-</td></tr></table>")
+    pages = spark.createDataFrame([(1, "c", 2025, 2, "C", page), (2, "c", 2025, 3, "A", "查詢過量"), (3, "c", 2025, 3, "A", "<p></p>")],
+                                  "page_id long, code string, year int, quarter int, report string, html string")
+    cells = html.extract_statement_cells(pages)
+    rows = cells.orderBy("row_no").collect()
+    assert [(r["row_no"], r["label"], r["current"], r["prior"], r["current_value"], r["prior_value"]) for r in rows] == [
+        (3, "資產總計", "4,974,004", "6,197,557", 4974004.0, 6197557.0),
+        (4, "基本每股盈餘 合計", "(3.43)", None, -3.43, None), (5, "負債總計", "", "-", None, None)]
+
+    synonyms = spark.createDataFrame([("assets", "資產總計", 1, 1.0)], "item string, label string, priority int, multiplier double")
+    (found,) = features.line_items(cells, synonyms).collect()
+    assert (found["year"], found["quarter"], found["scope"], found["assets"], found["prior_assets"]) == (
+        2025, 2, presets.SCOPE_CONSOLIDATED, 4974004.0, 6197557.0)
+
+
+def test_auction_responses_with_results(spark):
+    # Made-up responses: results under padded headers in another order, a record without code, and an older delivery.
+    full = {"fields": ["總合格件", " 證券代號", "投標開始日", "發行市場", "發行性質", "撥券日期(上市、上櫃日期)　", "得標總金額(元)", "序號"],
+            "data": [["1,234", "10000001", "2026/01/05", "初上市", "初上市", "2026/01/20", "5.5", "1"],
+                     ["NaN", "10000002", "2027/01/05", "初上櫃", "", "", "Infinity", "2"], ["1", "", "2026/01/05", "初上市", "初上市", "", "", "3"]]}
+    old = {"fields": ["證券代號", "投標開始日", "發行性質"], "data": [["10000001", "2026/01/05", "初上市"], ["10000003", "2026/12/30", "初上櫃"]]}
+    at = [dt.datetime(2026, 12, day) for day in (2, 1)]
+    landed = spark.createDataFrame([(1, "auction", json.dumps(full), at[0]), (2, "auction", json.dumps(old), at[1]), (3, "auction", "", at[0])],
+                                   "payload_id long, source string, body string, fetched_at timestamp_ntz")
+    records = payloads.explode_auction_payloads(landed, sorted(set(presets.FEED_HEADERS.values())))
+    found = auctions.ingest_responses(records).orderBy("code").collect()
+    assert [(r["code"], r["valid_bids"], r["total_won"], r["listing_date"], r["status"]) for r in found] == [
+        ("10000001", 1234, 5.5, dt.date(2026, 1, 20), "all_complete"), ("10000002", None, None, None, "crawling"),
+        ("10000003", None, None, None, "features_complete")]
