@@ -20,6 +20,15 @@ def psi(x: Column, lam) -> Column:
     return F.when(x >= 0, pos).when(x < 0, neg)
 
 
+def psi_slope(x: Column, lam: Column) -> Column:
+    """Derivative of :func:`psi` by lambda."""
+    power, log = F.when(x >= 0, lam).otherwise(F.lit(2.0) - lam), F.log1p(F.abs(x))
+    t = power * log
+    # Near zero the closed form loses its digits; its series is exact there.
+    return F.when(F.abs(t) < 1e-4, log * log * (F.lit(0.5) + t / 3.0 + t * t / 8.0)).otherwise(
+        (log * F.exp(t) - F.expm1(t) / power) / power)
+
+
 def inverse_psi(p: Column, lam) -> Column:
     """Inverse of :func:`psi`; NULL where the inverse is undefined
     (``1 + l psi <= 0`` for ``psi >= 0``, ``1 - (2 - l) psi <= 0`` otherwise)."""

@@ -68,6 +68,31 @@ def test_yeo_johnson_fit_is_the_maximum(spark):
     assert math.isclose(row["mean"], psi.mean(), rel_tol=1e-9) and math.isclose(row["std"], psi.std(), rel_tol=1e-9)
 
 
+def test_yeo_johnson_fit_of_many_shapes(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    n = 300
+    shapes = {
+        "normal": rng.normal(0, 1, n), "heavy": rng.standard_cauchy(n), "amounts": rng.lognormal(20, 2, n), "left": -rng.lognormal(3, 1, n),
+        "tiny": rng.normal(0, 1e-6, n), "far": 1e6 + rng.exponential(5e5, n), "vast": rng.lognormal(300, 60, n), "two": np.repeat([0.0, 1.0], [n - 3, 3]),
+        "steep": 9 - rng.lognormal(0, 0.4, n), "same": np.full(n, 7.0), "none": np.full(n, np.nan),
+    }
+    evaluations, slopes = dict.fromkeys(shapes, 0), power._slopes
+
+    def counted(long, lambdas):
+        for column, found in lambdas.items():
+            evaluations[column] += len(found)
+        return slopes(long, lambdas)
+
+    monkeypatch.setattr(power, "_slopes", counted)
+    df = spark.createDataFrame([tuple(map(float, row)) for row in zip(*shapes.values(), strict=True)], ", ".join(f"{c} double" for c in shapes))
+    fitted = power.params_dict(power.fit_yeo_johnson(df, list(shapes)))
+    assert set(fitted) == set(shapes) - {"same", "none"} and max(evaluations.values()) < 60
+    for column, (lam, _, _) in fitted.items():
+        tried = [_loglik(shapes[column], g) for g in [*(lam + np.linspace(-0.5, 0.5, 1001)), *np.linspace(-6, 8, 1400)]]
+        best = max(ll for ll, psi in tried if psi.std() > 1e-10 * abs(psi.mean()))  # others differ by rounding only
+        assert _loglik(shapes[column], lam)[0] >= best - 1e-6 * abs(best), column
+
+
 def test_yeo_johnson_round_trip(spark):
     vals = [-5.0, -0.5, 0.0, 0.3, 2.0, 50.0, None]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
