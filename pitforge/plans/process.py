@@ -127,6 +127,12 @@ def refreshed_features(spark: SparkSession, root: str, store: str, today=TODAY)
     return auctions
 
 
+def kept_wide_features(spark: SparkSession, store: str) -> DataFrame:
+    """:func:`wide_features` of the auctions, features and labels that ``store`` holds."""
+    bid_info, labels, *parts = (keyed_tables.current_table(spark, f"{store}/{name}") for name in ("bid_info", LABEL_TABLE, *FEATURE_JOBS))
+    return prepare_wide(join_parts(bid_info, parts, labels))
+
+
 def assembled(spark: SparkSession, root: str, today=TODAY, folder: str | None = None,
               parts: Iterable[str] = (*FEATURE_JOBS, LABEL_TABLE)) -> DataFrame:
     """Left join of the cleaned auctions with the stage tables in ``parts``.

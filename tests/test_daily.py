@@ -7,7 +7,8 @@ from pitforge.operators import models
 from pitforge.operators.boosting import TreeParams
 from pitforge.plans import crawl, daily, process, reports, stages, train
 from pitforge.session import new_run_folder
-from pitforge.sources import manifest, sinks
+from pitforge.sources import keyed_tables, manifest, sinks
+from pitforge.sources.tables import INPUT_SCHEMAS, table_path
 from tests.helpers import data_dir
 
 SMALL = train.Budget(importance_trees=2, repeats=1, trials=1, tree_cap=2, folds=2)
@@ -37,12 +38,36 @@ def test_resumed_run_equals_a_direct_one(spark, finished):
     assert again.count() == pending.count() == again.select(*presets.KEY).distinct().count()
 
 
-def test_store_is_unchanged_by_a_second_update(spark, finished):
-    _, run, store = finished
-    before = {name: rows(stages.latest(spark, store, name)) for name in daily.TABLES}
-    assert all(len(before[name]) == stages.latest(spark, run, name).count() for name in daily.TABLES)
-    daily.update_store(spark, run, store, daily.TODAY)
-    assert {name: rows(stages.latest(spark, store, name)) for name in daily.TABLES} == before
+def held(spark, store):
+    return {name: rows(keyed_tables.current_table(spark, f"{store}/{name}")) for name in ("bid_info", process.LABEL_TABLE, *process.FEATURE_JOBS)}
+
+
+def test_next_run_computes_only_open_auctions(spark, finished, monkeypatch):
+    root, run, store = finished
+    before, worked = held(spark, store), []
+    assert stages.latest(spark, run, "refreshed").where("recomputed").count() == len(before["bid_info"]) > 0
+    job = process.FEATURE_JOBS["history_price_info"]
+
+    def watched(spark, root, today, anchors):
+        worked.extend(rows(anchors.select(*presets.KEY)))
+        return job(spark, root, today, anchors)
+
+    monkeypatch.setitem(process.FEATURE_JOBS, "history_price_info", watched)
+    again = new_run_folder(spark, "test_daily")
+    daily.daily_run(spark, root, run_root=again, store=store, budget=SMALL, stop_after="all_features")
+    still_open = keyed_tables.current_table(spark, f"{store}/bid_info").where(f"status <> '{presets.ALL_COMPLETE}'")
+    assert worked == rows(still_open.select(*presets.KEY)) and 0 < len(worked) < len(before["bid_info"])
+    assert held(spark, store) == before
+    assert rows(stages.latest(spark, again, "all_features")) == rows(stages.latest(spark, run, "all_features"))
+
+
+def test_run_without_auctions(spark, scratch):
+    root, empty = data_dir("sf0.001"), f"{scratch}/no_auctions"
+    for name in INPUT_SCHEMAS:
+        table = spark.read.parquet(table_path(root, name))
+        (table.limit(0) if name == "auctions" else table).write.parquet(table_path(empty, name))
+    wide = daily.daily_run(spark, empty, run_root=new_run_folder(spark, "test_daily"), stop_after="all_features")
+    assert wide.count() == 0 and set(presets.MODEL_FEATURES) < set(wide.columns)
 
 
 def challenger(spark, root, trees, rmse, labels=presets.LABELS):
