@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pitforge.functions.stats import t_two_sided_p
-from pitforge.operators import models, power, preparation, selection
+from pitforge.operators import models, power, preparation, reports, selection
 
 
 def test_skewness_is_bias_adjusted(spark):
@@ -136,3 +136,22 @@ def test_retrain_gate(spark):
     df = spark.createDataFrame(rows, "status string")
     assert models.retrain_due(df.limit(454 + 0), 435).collect()[0]["due"] is False
     assert models.retrain_due(df.filter(F.col("status") == "all_complete"), 435).collect()[0]["due"] is True
+
+
+def test_pair_regression(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(3, 2, 25)
+    y = 0.4 * x + rng.normal(0, 2, 25)
+    odd = [(None, 1.0, 1.0), (1.0, math.inf, 1.0), (1.0, 1.0, math.nan), (99.0, 99.0, None)]
+    df = spark.createDataFrame([*((float(a), float(b), 1.0) for a, b in zip(x, y, strict=True)), *odd], "x double, y double, size double")
+    (row,) = reports.pair_regression(df, "x", "y", "size").collect()
+    slope, intercept = np.polyfit(x, y, 1)
+    r = np.corrcoef(x, y)[0, 1]
+    # The p-value is the share of the t density (23 degrees of freedom) beyond the statistic on both sides.
+    t = np.linspace(0, 200, 2_000_001)
+    density = (1 + t * t / 23) ** -12
+    p = density[t >= abs(r) * math.sqrt(23 / (1 - r * r))].sum() / density.sum()
+    want = {"n": 25, "slope": slope, "intercept": intercept, "r": r, "r2": r * r, "y_at_min": intercept + slope * x.min(), "y_at_max": intercept + slope * x.max()}
+    assert all(math.isclose(row[name], value, rel_tol=1e-9) for name, value in want.items())
+    assert math.isclose(row["p_value"], p, rel_tol=1e-3) and row["significant"] == (p < 0.05)
+    assert reports.pair_regression(df.limit(1), "x", "y", "size").count() == 0
