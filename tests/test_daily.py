@@ -1,5 +1,7 @@
 """The daily run resumes from stored stages, keeps its tables and models in a store, and scores with champions."""
 
+from threading import Barrier
+
 import pytest
 
 from pitforge import presets
@@ -61,6 +63,20 @@ def test_next_run_computes_only_open_auctions(spark, finished, monkeypatch):
     assert rows(stages.latest(spark, again, "all_features")) == rows(stages.latest(spark, run, "all_features"))
 
 
+def test_feature_tables_are_computed_side_by_side(spark, monkeypatch):
+    met = Barrier(len(process.FEATURE_JOBS), timeout=120)  # passed only by jobs that run at the same time
+
+    def together(job):
+        def run(*args):
+            met.wait()
+            return job(*args)
+        return run
+
+    for name, job in process.FEATURE_JOBS.items():
+        monkeypatch.setitem(process.FEATURE_JOBS, name, together(job))
+    assert process.refresh_auctions(spark, data_dir("sf0.001"), new_run_folder(spark, "test_refresh")).count() > 0
+
+
 def test_run_without_auctions(spark, scratch):
     root, empty = data_dir("sf0.001"), f"{scratch}/no_auctions"
     for name in INPUT_SCHEMAS:
