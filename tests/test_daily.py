@@ -126,6 +126,19 @@ def test_only_promoted_models_score(spark):
     assert reports.implied_bid_prices(spark, root, store).count() == crawl.open_auction_list(spark, root).count()
 
 
+def test_champions_are_loaded_side_by_side(spark, monkeypatch):
+    root, store, load = data_dir("sf0.001"), new_run_folder(spark, "test_models"), models.Bundle.load
+    train.model_training(spark, root, store, budget=challenger(spark, root, 3, 0.7), threshold=0)
+    met = Barrier(len(presets.LABELS), timeout=120)  # passed only by loads that run at the same time
+
+    def together(*args):
+        met.wait()
+        return load(*args)
+
+    monkeypatch.setattr(models.Bundle, "load", together)
+    assert train.pending_scores(spark, root, store).where(f"pred_{LABEL} is not null").count() > 0
+
+
 def test_of_two_training_runs_one_starts_again(spark, monkeypatch):
     root, store = data_dir("sf0.001"), new_run_folder(spark, "test_race")
     rival = {"label": LABEL, "champion_rmse": None, "challenger_rmse": 0.5, "promoted": True, "new_rmse": 0.5, "completed": 0, "bundle": "rival"}
