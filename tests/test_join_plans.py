@@ -43,3 +43,14 @@ def test_unknown_cells_are_dropped_before_they_are_matched_with_statements(spark
     tree = found._jdf.queryExecution().optimizedPlan().toString()
     assert tree.index("Join LeftSemi") < tree.index("Join Inner")
     assert [(r["code"], r["assets"], r["prior_assets"]) for r in found.collect()] == [("a", 1000.0, 900.0)]
+
+
+def test_periods_of_cells_are_not_parsed_if_their_statements_are_dated(spark):
+    scope = presets.SCOPE_CONSOLIDATED
+    cells = spark.createDataFrame([("a", "112 年第一季", scope, 1, "Assets", "1,000", "900"), ("b", "112年第一季", scope, 1, "Assets", "7", "8")],
+                                  "code string, period string, scope string, row_no int, label string, current string, prior string")
+    synonyms = spark.createDataFrame([("assets", "Assets", 1, 1.0)], "item string, label string, priority int, multiplier double")
+    wanted = spark.createDataFrame([("a", "112年第一季", scope, 2023, 1)] * 2, "code string, period_key string, scope string, year int, quarter int")
+    found = features.line_items(cells, synonyms, statements=wanted)
+    assert "第[一二三四]季" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r["code"], r["year"], r["quarter"], r["assets"], r["prior_assets"]) for r in found.collect()] == [("a", 2023, 1, 1000.0, 900.0)]

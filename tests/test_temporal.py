@@ -103,3 +103,16 @@ def test_auction_without_a_bar_has_no_labels(spark):
                                  "code string, bid_start date, volume long, amount double, open double, high double, low double, close double, spread double, trades long")
     got = {r["code"]: (r["profit_rate"], r["min_markup"], r["avg_markup"]) for r in feat.outcome_labels(auctions, bars).collect()}
     assert got == {"1": (0.1, 0.2, 0.3), "2": (None, None, None)}
+
+
+def test_only_bars_of_looked_up_months_are_collapsed(spark):
+    anchors = spark.sql("select 'a' code, date'2024-03-05' bid_start, date'2024-03-05' as_of")
+    bars = spark.sql("""select code, cast(day as date) date, cast(price as double) avg_price, 1D amount, 1D high, 1D low, 1L trades, 1L shares,
+        cast(fetched as timestamp_ntz) fetched_at from values
+        ('a', '2024-01-31', 1, '2024-02-01'), ('a', '2024-02-01', 2, '2024-02-02'), ('a', '2024-02-01', 3, '2024-02-03'),
+        ('a', '2024-03-04', 4, '2024-03-05'), ('a', '2024-03-05', 5, '2024-03-06'), ('a', '2024-04-01', 6, '2024-04-02'),
+        ('b', '2024-03-04', 7, '2024-03-05') as t(code, day, price, fetched)""")
+    kept = temporal.looked_up_bars(anchors, bars)
+    assert sorted(r["avg_price"] for r in kept.collect()) == [3, 4, 5]
+    window = temporal.trailing_price_window(anchors, kept).orderBy("pos").collect()
+    assert [(r["pos"], r["avg_price"]) for r in window] == [(1, 4), (2, 3)]
